@@ -71,13 +71,12 @@ def run_relevant_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relevant_listings(Tables(spark, tables_dir).listings)
 
 
-def validate_listings(listings: DataFrame) -> DataFrame:
-    """Every distinct card with its status: the first failing check, else ok.
+def card_status(cards: DataFrame) -> DataFrame:
+    """Add ``status`` (the first failing check, else ok) and the ok price.
 
     ``missing_name``, ``missing_link``, ``bad_term`` and ``irrelevant`` are
     rejects; ``unpriced`` cards are still valid catalogue sightings.
     """
-    rows = distinct_listings(listings)
     token = model_token(F.col("search_term"))
     price = parse_price_text(F.col("price_text"))
     status = (F.when(F.col("product_name").isNull(), "missing_name")
@@ -86,11 +85,17 @@ def validate_listings(listings: DataFrame) -> DataFrame:
               .when(~F.col("product_name").contains(token), "irrelevant")
               .when(price.isNull(), "unpriced")
               .otherwise("ok"))
-    return rows.withColumn("status", status).withColumn(
+    return cards.withColumn("status", status).withColumn(
         "price", F.when(F.col("status") == "ok", price))
 
 
+def validate_listings(listings: DataFrame) -> DataFrame:
+    """Every distinct card with its validation status."""
+    return card_status(distinct_listings(listings))
+
+
 REJECTS = ("missing_name", "missing_link", "bad_term", "irrelevant")
+VALID = ("unpriced", "ok")
 
 
 def listing_validation(listings: DataFrame) -> DataFrame:

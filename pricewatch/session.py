@@ -74,3 +74,25 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED_KEY = "pricewatch.worker.package"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Jobs that run Python on the executors (page parsing, stateful dialog
+    streams) need the package there; it is zipped on the driver and handed
+    to ``addPyFile``, which distributes it with the tasks.
+    """
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="pricewatch-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "pricewatch"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, archive)

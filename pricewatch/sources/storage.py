@@ -35,7 +35,6 @@ BATCH_LOG = T.StructType([
     T.StructField("finished_at", T.TimestampType()),
 ])
 
-HISTORY_COLUMNS = ("product_id", "price", "observed_at", "seq")
 
 
 def _read_if_exists(spark: SparkSession, path: str, fmt: str,
@@ -131,8 +130,7 @@ class HistoryStore:
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Write a batch's rows, replacing any earlier attempt of the same batch."""
-        out = (rows.select(*HISTORY_COLUMNS)
-               .withColumn("observed_date", utc_day(F.col("observed_at")))
+        out = (rows.withColumn("observed_date", utc_day(F.col("observed_at")))
                .withColumn("batch_id", F.lit(batch_id)))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("observed_date", "batch_id").parquet(self.root))
@@ -140,6 +138,12 @@ class HistoryStore:
     def read(self) -> DataFrame | None:
         return _read_if_exists(self.spark, self.root, "parquet")
 
+    def read_batch(self, batch_id: str) -> DataFrame | None:
+        rows = self.read()
+        if rows is None:
+            return None
+        return rows.where(F.col("batch_id") == batch_id).drop("observed_date", "batch_id")
+
 
 class BatchLog:
     """Finished batch ids; a batch found here is not run again."""
