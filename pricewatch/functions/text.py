@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
+NOT_WS = r"[^\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 
 def strip_ws(col: Column) -> Column:
