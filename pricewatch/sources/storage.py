@@ -55,12 +55,17 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-class CatalogueStore:
-    """Versioned catalogue snapshots under ``root``."""
+class VersionedTable:
+    """A table kept as complete snapshots, one folder per version, under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A version is published by appending its line to the manifest after the
+    snapshot is fully written; readers take the highest published version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
         self.manifest_path = f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
@@ -76,14 +81,23 @@ class CatalogueStore:
     def snapshot_path(self, version: int) -> str:
         return f"{self.root}/snapshot={version}"
 
+    def read_path(self, path: str) -> DataFrame:
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(path)
+
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.current_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.schema(PRODUCTS).parquet(self.snapshot_path(version))
+        return self.read_path(self.snapshot_path(version))
+
+    def check(self, snapshot: DataFrame) -> None:
+        """Raise when a written snapshot must not be published."""
 
-    def publish(self, catalogue: DataFrame, version: int) -> DataFrame:
-        """Write ``catalogue`` as ``version`` and publish it once complete.
+    def publish(self, table: DataFrame, version: int) -> DataFrame:
+        """Write ``table`` as ``version`` and publish it once complete.
 
         A version already published is left alone (a retried publish); an
         unpublished leftover of a failed attempt is overwritten.
@@ -92,15 +106,23 @@ class CatalogueStore:
         if current is not None and version <= current:
             return self.read(version)
         path = self.snapshot_path(version)
-        catalogue.select(*PRODUCTS.fieldNames()).write.mode("overwrite").parquet(path)
-        published = self.read_path(path)
-        check_catalogue(published)
+        out = table if self.schema is None else table.select(*self.schema.fieldNames())
+        out.write.mode("overwrite").parquet(path)
+        written = self.read_path(path)
+        self.check(written)
         entry = self.spark.createDataFrame([(version, path, _now())], MANIFEST)
         entry.coalesce(1).write.mode("append").json(self.manifest_path)
-        return published
+        return written
 
-    def read_path(self, path: str) -> DataFrame:
-        return self.spark.read.schema(PRODUCTS).parquet(path)
+
+class CatalogueStore(VersionedTable):
+    """Versioned catalogue snapshots; a snapshot failing its checks is refused."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, PRODUCTS)
+
+    def check(self, snapshot: DataFrame) -> None:
+        check_catalogue(snapshot)
 
 
 class CatalogueError(RuntimeError):
