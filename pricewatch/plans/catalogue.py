@@ -88,7 +88,7 @@ def run_catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.storage import CatalogueStore
     t = Tables(spark, tables_dir)
     store = CatalogueStore(spark, run_folder(spark, "catalogue"))
-    return store.publish(catalogue_upsert(t.products, t.listings), version=1)
+    return store.publish(catalogue_upsert(t.products, t.listings), version=1, baseline=t.products)
 
 
 def catalogue_changes(products: DataFrame, upserted: DataFrame) -> DataFrame:

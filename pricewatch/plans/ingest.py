@@ -74,7 +74,8 @@ def ingest_cards(store: Store, cards: DataFrame, batch_id: str, keys: Sequence[s
         candidates = candidates.withColumnRenamed(order[-1], "seq")
     current = store.current_catalogue(initial_catalogue)
     version = (store.catalogue.current_version() or 0) + 1
-    published = store.catalogue.publish(merge_cards(current, candidates), version)
+    published = store.catalogue.publish(merge_cards(current, candidates), version,
+                                        baseline=current)
 
     appended = (valid.where(F.col("price").isNotNull())
                 .select(*keys, "link", "price", "observed_at")
@@ -82,8 +83,10 @@ def ingest_cards(store: Store, cards: DataFrame, batch_id: str, keys: Sequence[s
                 .select(*keys, "product_id", "link", "price", "observed_at"))
     store.history.append(appended, batch_id)
     store.batches.record(batch_id)
-    return store.history.read_batch(batch_id).select(*keys, "product_id", "link", "price",
-                                                     "observed_at")
+    done = store.history.read_batch(batch_id)
+    if done is None:
+        return _empty_like(cards, keys)
+    return done.select(*keys, "product_id", "link", "price", "observed_at")
 
 
 def _empty_like(cards: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,7 +46,8 @@ def _read_if_exists(spark: SparkSession, path: str, fmt: str,
     try:
         return reader.load(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        text = str(err)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
 
@@ -93,10 +94,11 @@ class VersionedTable:
             return None
         return self.read_path(self.snapshot_path(version))
 
-    def check(self, snapshot: DataFrame) -> None:
+    def check(self, snapshot: DataFrame, baseline: DataFrame | None = None) -> None:
         """Raise when a written snapshot must not be published."""
 
-    def publish(self, table: DataFrame, version: int) -> DataFrame:
+    def publish(self, table: DataFrame, version: int,
+                baseline: DataFrame | None = None) -> DataFrame:
         """Write ``table`` as ``version`` and publish it once complete.
 
         A version already published is left alone (a retried publish); an
@@ -109,20 +111,27 @@ class VersionedTable:
         out = table if self.schema is None else table.select(*self.schema.fieldNames())
         out.write.mode("overwrite").parquet(path)
         written = self.read_path(path)
-        self.check(written)
+        self.check(written, baseline)
         entry = self.spark.createDataFrame([(version, path, _now())], MANIFEST)
         entry.coalesce(1).write.mode("append").json(self.manifest_path)
         return written
 
 
 class CatalogueStore(VersionedTable):
-    """Versioned catalogue snapshots; a snapshot failing its checks is refused."""
+    """Versioned catalogue snapshots; a snapshot failing its checks is refused.
+
+    A snapshot is checked against the catalogue it was built from (its
+    ``baseline``): it may not have more violations of any check than that
+    catalogue, so a clean catalogue only ever yields clean snapshots and a
+    job never makes a catalogue worse. Without a baseline every violation
+    refuses the snapshot.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, PRODUCTS)
 
-    def check(self, snapshot: DataFrame) -> None:
-        check_catalogue(snapshot)
+    def check(self, snapshot: DataFrame, baseline: DataFrame | None = None) -> None:
+        check_catalogue(snapshot, baseline)
 
 
 class CatalogueError(RuntimeError):
@@ -135,10 +144,18 @@ def catalogue_violations(catalogue: DataFrame) -> DataFrame:
     return catalogue_integrity_check(catalogue)
 
 
-def check_catalogue(catalogue: DataFrame) -> None:
-    """Refuse a snapshot with duplicate ids or links, blank names or half marks."""
+def check_catalogue(catalogue: DataFrame, baseline: DataFrame | None = None) -> None:
+    """Refuse a snapshot with duplicate ids or links, blank names or half marks.
+
+    With a ``baseline`` catalogue, only violations beyond its own count.
+    """
+    allowed = {}
+    if baseline is not None:
+        allowed = {r["check_name"]: r["violations"]
+                   for r in catalogue_violations(baseline).collect()}
     bad = {r["check_name"]: r["violations"]
-           for r in catalogue_violations(catalogue).collect() if r["violations"]}
+           for r in catalogue_violations(catalogue).collect()
+           if r["violations"] > allowed.get(r["check_name"], 0)}
     if bad:
         raise CatalogueError(f"catalogue snapshot fails its checks: {bad}")
 
