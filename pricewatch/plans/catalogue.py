@@ -12,6 +12,8 @@ from .common import ORDER
 from .listings import relevant_listings
 
 CATALOGUE_COLUMNS = tuple(PRODUCTS.fieldNames())
+# Column order of upsert results: the natural key first.
+UPSERT_COLUMNS = ("link", "product_id", "product_name", "last_seen_at", "last_seq")
 _MAX_ID_ROUNDS = 8
 
 
@@ -32,7 +34,7 @@ def new_product_id(link: Column, round_: int = 0) -> Column:
     return h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
-def merge_cards(catalogue: DataFrame, candidates: DataFrame) -> DataFrame:
+def merge_cards(catalogue: DataFrame, candidates: DataFrame, checked: bool = True) -> DataFrame:
     """Full outer merge of the catalogue with one candidate card per link.
 
     ``candidates`` has ``link, product_name, observed_at, seq``. Existing
@@ -52,15 +54,36 @@ def merge_cards(catalogue: DataFrame, candidates: DataFrame) -> DataFrame:
         F.when(take, F.col("_seen")).otherwise(F.col("last_seen_at")).alias("last_seen_at"),
         F.when(take, F.col("_seq")).otherwise(F.col("last_seq")).alias("last_seq"),
     )
+    if not checked:
+        return out.withColumn("product_id", F.coalesce(F.col("product_id"),
+                                                       new_product_id(F.col("link"))))
     return assign_new_ids(out)
 
 
-def assign_new_ids(rows: DataFrame) -> DataFrame:
+def repair_id_collisions(snapshot: DataFrame, previous: DataFrame) -> DataFrame | None:
+    """Re-draw the ids of new links that collide in a written snapshot; None if none do.
+
+    Used after writing a snapshot merged with ``checked=False``: the check
+    then reads the written rows once instead of recomputing the merge.
+    """
+    dup = (snapshot.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > 1).select("product_id"))
+    if dup.limit(1).count() == 0:
+        return None
+    new_links = snapshot.join(previous.select("link"), "link", "left_anti")
+    clash = new_links.join(dup, "product_id", "left_semi").select("link")
+    keep = snapshot.join(clash, "link", "left_anti")
+    redo = (snapshot.join(clash, "link", "left_semi")
+            .withColumn("product_id", F.lit(None).cast("bigint")))
+    return assign_new_ids(keep.unionByName(redo), first_round=1)
+
+
+def assign_new_ids(rows: DataFrame, first_round: int = 0) -> DataFrame:
     """Fill null ``product_id`` with link-derived ids that no other row uses."""
     old = rows.where(F.col("product_id").isNotNull())
     new = rows.where(F.col("product_id").isNull())
     taken = old.select("product_id")
-    for round_ in range(_MAX_ID_ROUNDS):
+    for round_ in range(first_round, first_round + _MAX_ID_ROUNDS):
         drawn = new.withColumn("product_id", new_product_id(F.col("link"), round_))
         # An id is unusable when an existing row holds it or two new links drew it.
         clash_old = drawn.join(taken, "product_id", "left_semi")
@@ -69,7 +92,7 @@ def assign_new_ids(rows: DataFrame) -> DataFrame:
         clashes = clash_old.select("product_id").unionByName(clash_new).distinct()
         bad = drawn.join(clashes, "product_id", "left_semi")
         if bad.limit(1).count() == 0:
-            return old.unionByName(drawn).select(*CATALOGUE_COLUMNS)
+            return old.unionByName(drawn).select(*rows.columns)
         good = drawn.join(clashes, "product_id", "left_anti")
         old = old.unionByName(good)
         taken = old.select("product_id")
@@ -79,7 +102,7 @@ def assign_new_ids(rows: DataFrame) -> DataFrame:
 
 def catalogue_upsert(products: DataFrame, listings: DataFrame) -> DataFrame:
     """Merge relevant cards (priced or not) into the catalogue by exact link."""
-    return merge_cards(products, latest_cards(relevant_listings(listings)))
+    return merge_cards(products, latest_cards(relevant_listings(listings))).select(*UPSERT_COLUMNS)
 
 
 def run_catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +111,9 @@ def run_catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.storage import CatalogueStore
     t = Tables(spark, tables_dir)
     store = CatalogueStore(spark, run_folder(spark, "catalogue"))
-    return store.publish(catalogue_upsert(t.products, t.listings), version=1, baseline=t.products)
+    published = store.publish(catalogue_upsert(t.products, t.listings), version=1,
+                              baseline=t.products)
+    return published.select(*UPSERT_COLUMNS)
 
 
 def catalogue_changes(products: DataFrame, upserted: DataFrame) -> DataFrame:

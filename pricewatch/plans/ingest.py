@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import BatchLog, CatalogueStore, HistoryStore, write_quarantine
-from ..sources.tables import Tables
+from ..sources.tables import PRODUCTS, Tables
 from ..session import run_folder
-from .catalogue import latest_cards, merge_cards
+from .catalogue import UPSERT_COLUMNS, latest_cards, merge_cards
 from .listings import REJECTS, VALID, card_status, distinct_listings, history_append
 from .pages import extract_listings
 
@@ -126,3 +126,90 @@ def run_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows the stored cards add (before catalogue ids are attached)."""
     return history_append(Tables(spark, tables_dir).listings)
+
+
+def incremental_catalogue_replay(store: Store, products: DataFrame, listings: DataFrame) -> DataFrame:
+    """Apply the cards day by day (UTC days, oldest first) to the starting catalogue.
+
+    Returns the catalogue after the last day and leaves one published
+    snapshot per day with valid cards under the store (``daily/day=N``, N
+    days since 1970-01-01). All snapshots come from one plan rather than a
+    loop of merges: each link's latest card of each day is found in one
+    grouped pass, every link is laid out over the days from its first
+    appearance, and a running "last card so far" per link (at most one row
+    per day, so no hot link) gives its state on each day. New links get
+    their link-derived id once, checked for collisions before any snapshot
+    is written, so an id stays fixed from the day it is assigned. Days
+    already published are skipped: a stopped replay resumes after the last
+    completed day.
+    """
+    from ..functions.search import is_relevant
+    from ..functions.text import utc_day
+    from ..sources.storage import MANIFEST, _now, _read_if_exists, check_catalogue
+    from .catalogue import _newer, assign_new_ids
+    spark = listings.sparkSession
+    manifest_path = f"{store.root}/daily/_manifest"
+    published = _read_if_exists(spark, manifest_path, "json", MANIFEST)
+    last_done = None if published is None else published.agg(F.max("version")).first()[0]
+
+    day = F.datediff(utc_day(F.col("observed_at")), F.lit("1970-01-01"))
+    cards = (distinct_listings(listings)
+             .where(is_relevant(F.col("search_term"), F.col("product_name"), F.col("link")))
+             .select(day.alias("day"), "link", "product_name", "observed_at", "seq"))
+    daily = (cards.withColumn("_rn", F.row_number().over(
+        Window.partitionBy("day", "link").orderBy(F.desc("observed_at"), F.desc("seq"))))
+        .where(F.col("_rn") == 1).drop("_rn"))
+    days = daily.select("day").distinct()
+
+    base = products.select("link", "product_id", "product_name", "last_seen_at", "last_seq")
+    first_day = daily.groupBy("link").agg(F.min("day").alias("_from"))
+    ids = assign_new_ids(
+        base.select("link", "product_id", F.lit(True).alias("_base"))
+        .unionByName(first_day.join(base.select("link"), "link", "left_anti")
+                     .select("link", F.lit(None).cast("bigint").alias("product_id"),
+                             F.lit(False).alias("_base"))))
+    lo = days.agg(F.min("day")).scalar()
+    hi = days.agg(F.max("day")).scalar()
+    spans = (ids.join(first_day, "link", "left")
+             .withColumn("_from", F.when(F.col("_base"), lo).otherwise(F.col("_from")))
+             .where(F.col("_from").isNotNull()))
+    grid = (spans.select("link", "product_id", F.explode(F.sequence("_from", hi)).alias("day"))
+            .join(F.broadcast(days), "day", "left_semi"))
+
+    card = F.struct(F.col("product_name").alias("name"), "observed_at", "seq")
+    w = (Window.partitionBy("link", "product_id").orderBy("day")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    states = (grid.join(daily.select("day", "link", card.alias("_card")), ["day", "link"], "left")
+              .withColumn("_seen", F.last("_card", ignorenulls=True).over(w))
+              .join(base, ["link", "product_id"], "left"))
+    take = F.col("_seen").isNotNull() & _newer(F.col("_seen.observed_at"), F.col("_seen.seq"),
+                                               F.col("last_seen_at"), F.col("last_seq"))
+    snapshots = states.select(
+        "day", "link", "product_id",
+        F.when(take, F.col("_seen.name")).otherwise(F.col("product_name")).alias("product_name"),
+        F.when(take, F.col("_seen.observed_at")).otherwise(F.col("last_seen_at")).alias("last_seen_at"),
+        F.when(take, F.col("_seen.seq")).otherwise(F.col("last_seq")).alias("last_seq"))
+    if last_done is not None:
+        # Earlier days are published already; their cards still count above.
+        snapshots = snapshots.where(F.col("day") > last_done)
+
+    out = f"{store.root}/daily"
+    (snapshots.select(*PRODUCTS.fieldNames(), "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+    written = [r.day for r in spark.read.parquet(out).select("day").distinct().collect()]
+    new_days = sorted(d for d in written if last_done is None or d > last_done)
+    if new_days:
+        entries = [(d, f"{out}/day={d}", _now()) for d in new_days]
+        spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").json(manifest_path)
+    final_day = max(written) if written else None
+    if final_day is None:
+        return base.select(*PRODUCTS.fieldNames())
+    final = spark.read.schema(PRODUCTS).parquet(f"{out}/day={final_day}")
+    check_catalogue(final, products)
+    return final
+
+
+def run_incremental_catalogue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = Store(spark, run_folder(spark, "catalogue_replay"))
+    return incremental_catalogue_replay(store, t.products, t.listings).select(*UPSERT_COLUMNS)

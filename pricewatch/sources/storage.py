@@ -79,8 +79,9 @@ class VersionedTable:
         row = m.agg(F.max("version")).first()
         return None if row[0] is None else int(row[0])
 
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshot={version}"
+    def snapshot_path(self, version: int, attempt: int = 0) -> str:
+        suffix = "" if attempt == 0 else f"-{attempt}"
+        return f"{self.root}/snapshot={version}{suffix}"
 
     def read_path(self, path: str) -> DataFrame:
         reader = self.spark.read
@@ -89,31 +90,47 @@ class VersionedTable:
         return reader.parquet(path)
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.current_version() if version is None else version
-        if version is None:
+        """The published snapshot of ``version`` (default: the latest)."""
+        m = self._manifest()
+        if m is None:
             return None
-        return self.read_path(self.snapshot_path(version))
+        if version is None:
+            row = m.orderBy(F.desc("version"), F.desc("published_at")).select("path").first()
+        else:
+            row = (m.where(F.col("version") == version).orderBy(F.desc("published_at"))
+                   .select("path").first())
+        return None if row is None else self.read_path(row[0])
 
     def check(self, snapshot: DataFrame, baseline: DataFrame | None = None) -> None:
         """Raise when a written snapshot must not be published."""
 
+    def write(self, table: DataFrame, version: int, attempt: int = 0) -> DataFrame:
+        """Write ``table`` as an unpublished ``version`` and return the written rows."""
+        path = self.snapshot_path(version, attempt)
+        out = table if self.schema is None else table.select(*self.schema.fieldNames())
+        out.write.mode("overwrite").parquet(path)
+        return self.read_path(path)
+
+    def mark_published(self, version: int, attempt: int = 0) -> None:
+        entry = self.spark.createDataFrame(
+            [(version, self.snapshot_path(version, attempt), _now())], MANIFEST)
+        entry.coalesce(1).write.mode("append").json(self.manifest_path)
+
     def publish(self, table: DataFrame, version: int,
-                baseline: DataFrame | None = None) -> DataFrame:
+                baseline: DataFrame | None = None, known_current: int | None = -1) -> DataFrame:
         """Write ``table`` as ``version`` and publish it once complete.
 
         A version already published is left alone (a retried publish); an
-        unpublished leftover of a failed attempt is overwritten.
+        unpublished leftover of a failed attempt is overwritten. A caller that
+        tracks the published version passes it as ``known_current`` (None for
+        an empty table) to skip reading the manifest.
         """
-        current = self.current_version()
+        current = self.current_version() if known_current == -1 else known_current
         if current is not None and version <= current:
             return self.read(version)
-        path = self.snapshot_path(version)
-        out = table if self.schema is None else table.select(*self.schema.fieldNames())
-        out.write.mode("overwrite").parquet(path)
-        written = self.read_path(path)
+        written = self.write(table, version)
         self.check(written, baseline)
-        entry = self.spark.createDataFrame([(version, path, _now())], MANIFEST)
-        entry.coalesce(1).write.mode("append").json(self.manifest_path)
+        self.mark_published(version)
         return written
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.catalogue import UPSERT_COLUMNS
 from ..plans.ingest import Store, ingest_listings
 from ..plans.pages import EXTRACTED_COLUMNS
 from ..sources.html_cards import page_cards
@@ -49,7 +50,7 @@ def run_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = Tables(spark, tables_dir).products
     run_available(start_ingest(table_stream(spark, tables_dir, "listings"), store, products,
                                f"{root}/checkpoint"))
-    return store.current_catalogue(products)
+    return store.current_catalogue(products).select(*UPSERT_COLUMNS)
 
 
 def start_extract_listings(pages: DataFrame, sink: str, checkpoint: str,
