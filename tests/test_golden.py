@@ -143,3 +143,21 @@ def test_group_thousands(spark):
     df = spark.createDataFrame([(0,), (999,), (1000,), (1299999,)], "p bigint")
     got = [r[0] for r in df.select(group_thousands(F.col("p"))).collect()]
     assert got == ["0", "999", "1 000", "1 299 999"]
+
+
+def test_price_outliers_flags(spark):
+    from pricewatch.plans.quality import price_outliers
+    history = spark.createDataFrame(
+        [(1, p, ts("2024-01-01 00:00:00") + dt.timedelta(hours=i), i)
+         for i, p in enumerate([100, 100, 100, 100, 0, 50, 1000, 100, None])],
+        PRICE_HISTORY)
+    got = {(r.seq, r.reason) for r in price_outliers(history).collect()}
+    assert got == {(4, "zero"), (5, "low"), (6, "high")}
+
+
+def test_canonical_links(spark):
+    from pricewatch.plans.quality import canonical_link
+    df = spark.createDataFrame([("https://Shop.Example/p/1/",), ("http://shop.example/p/1?utm_source=x",),
+                                ("https://shop.example/p/1#top",), ("https://shop.example/p/2",)], "link string")
+    got = [r[0] for r in df.select(canonical_link(F.col("link"))).collect()]
+    assert got == ["shop.example/p/1"] * 3 + ["shop.example/p/2"]
