@@ -105,14 +105,37 @@ def catalogue_upsert(products: DataFrame, listings: DataFrame) -> DataFrame:
     return merge_cards(products, latest_cards(relevant_listings(listings))).select(*UPSERT_COLUMNS)
 
 
+def publish_merged(store, current: DataFrame, candidates: DataFrame, version: int,
+                   baseline: DataFrame | None = None) -> DataFrame:
+    """Merge, write, check and publish one catalogue snapshot.
+
+    The merge is written once with link-derived ids for new links; the id
+    check then reads the written rows (no second run of the merge), and only
+    in the rare case of a collision is a repaired copy written. A version
+    already published is returned as it is.
+    """
+    published = store.current_version()
+    if published is not None and version <= published:
+        return store.read(version)
+    written = store.write(merge_cards(current, candidates, checked=False), version)
+    repaired = repair_id_collisions(written, current)
+    attempt = 0
+    if repaired is not None:
+        attempt = 1
+        written = store.write(repaired, version, attempt=attempt)
+    store.check(written, baseline)
+    store.mark_published(version, attempt)
+    return written
+
+
 def run_catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the stored cards and publish the result as a new snapshot."""
     from ..session import run_folder
     from ..sources.storage import CatalogueStore
     t = Tables(spark, tables_dir)
     store = CatalogueStore(spark, run_folder(spark, "catalogue"))
-    published = store.publish(catalogue_upsert(t.products, t.listings), version=1,
-                              baseline=t.products)
+    candidates = latest_cards(relevant_listings(t.listings))
+    published = publish_merged(store, t.products, candidates, version=1, baseline=t.products)
     return published.select(*UPSERT_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..sources.storage import BatchLog, CatalogueStore, HistoryStore, write_quarantine
 from ..sources.tables import PRODUCTS, Tables
 from ..session import run_folder
-from .catalogue import UPSERT_COLUMNS, latest_cards, merge_cards
+from .catalogue import UPSERT_COLUMNS, latest_cards, publish_merged
 from .listings import REJECTS, VALID, card_status, distinct_listings, history_append
 from .pages import extract_listings
 
@@ -74,8 +74,7 @@ def ingest_cards(store: Store, cards: DataFrame, batch_id: str, keys: Sequence[s
         candidates = candidates.withColumnRenamed(order[-1], "seq")
     current = store.current_catalogue(initial_catalogue)
     version = (store.catalogue.current_version() or 0) + 1
-    published = store.catalogue.publish(merge_cards(current, candidates), version,
-                                        baseline=current)
+    published = publish_merged(store.catalogue, current, candidates, version, baseline=current)
 
     appended = (valid.where(F.col("price").isNotNull())
                 .select(*keys, "link", "price", "observed_at")

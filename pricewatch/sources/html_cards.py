@@ -150,8 +150,15 @@ def parse_cards(html: str | None, base_url: str | None,
 
 
 def page_cards(pages: DataFrame, classes: tuple[str, str, str] = (CARD_CLASS, NAME_CLASS,
-                                                                  PRICE_CLASS)) -> DataFrame:
-    """One row per stored page with the list of its complete cards."""
+                                                                  PRICE_CLASS),
+               spread: bool = True) -> DataFrame:
+    """One row per stored page with the list of its complete cards.
+
+    With ``spread`` the pages are first hash-partitioned by url into the
+    session's shuffle partitions: parsing runs in parallel however the pages
+    were stored, and copies of a page land in the same partition, so a later
+    de-duplication on (url, position) needs no second shuffle.
+    """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -160,4 +167,8 @@ def page_cards(pages: DataFrame, classes: tuple[str, str, str] = (CARD_CLASS, NA
                                 "observed_at": pdf["observed_at"], "cards": cards})
 
     ship_package(pages.sparkSession)
-    return pages.select("search_term", "url", "observed_at", "html").mapInPandas(extract, PAGE_CARDS)
+    rows = pages.select("search_term", "url", "observed_at", "html")
+    if spread and pages.isStreaming is False:
+        parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(parts, "url")
+    return rows.mapInPandas(extract, PAGE_CARDS)
