@@ -45,35 +45,49 @@ class SkewSplit:
 HOURLY = SkewSplit()
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], policy: SkewSplit) -> DataFrame:
-    """Keys holding more rows than the policy allows, with a ``_heavy`` flag.
+def heavy_keys(df: DataFrame, keys: Sequence[str], policy: SkewSplit) -> list[tuple]:
+    """Keys holding more rows than the policy allows.
 
-    The list holds at most ``1 / heavy_fraction`` rows.
+    One aggregation job with map-side partial counts; the list it returns
+    holds at most ``1 / heavy_fraction`` keys, so it is small enough to bring
+    to the driver and to embed in the plan as a literal set.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     limit = F.greatest(total * F.lit(policy.heavy_fraction), F.lit(policy.heavy_min_rows))
-    return counts.where(F.col("_n") > limit).select(*keys, F.lit(True).alias("_heavy"))
+    hot = counts.where(F.col("_n") > limit).select(*keys)
+    if policy.heavy_fraction > 0:
+        hot = hot.limit(int(1 / policy.heavy_fraction) + 1)
+    return [tuple(r) for r in hot.collect()]
+
+
+def _is_heavy(keys: Sequence[str], hot: list[tuple]) -> Column:
+    if len(keys) == 1:
+        return F.col(keys[0]).isin([k[0] for k in hot])
+    return F.struct(*keys).isin([F.struct(*[F.lit(v) for v in k]) for k in hot])
 
 
 def scan_previous(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                   chunk_on: Column, values: Mapping[str, Column], out: str = "_prev",
                   marker: Column | None = None, inclusive: bool = False,
-                  policy: SkewSplit = HOURLY) -> DataFrame:
+                  policy: SkewSplit = HOURLY, count_on: DataFrame | None = None) -> DataFrame:
     """Add struct column ``out``: ``values`` of the last marked row before each row.
 
     Rows are ordered per key by ``order_by``. With no ``marker`` every row is
     marked; with ``inclusive`` the row itself counts. ``chunk_on`` is a
     numeric column rising with the order (epoch microseconds of the time, or
-    the sequence number) used to cut heavy keys into chunks.
+    the sequence number) used to cut heavy keys into chunks. Heaviness is
+    judged on ``count_on`` when given (a cheaper frame with the same keys,
+    such as the table before de-duplication), else on ``df``. Without heavy
+    keys the plan is a plain window per key.
     """
     value_struct = F.struct(*[c.alias(n) for n, c in values.items()])
     order_struct = F.struct(*[F.col(c) for c in order_by])
     marked = value_struct if marker is None else F.when(marker, value_struct)
 
-    flags = F.broadcast(heavy_keys(df, keys, policy))
-    d = (df.join(flags, list(keys), "left")
-         .withColumn("_heavy", F.coalesce(F.col("_heavy"), F.lit(False)))
+    hot = heavy_keys(count_on if count_on is not None else df, keys, policy)
+    heavy = _is_heavy(keys, hot) if hot else F.lit(False)
+    d = (df.withColumn("_heavy", heavy)
          .withColumn("_chunk", F.when(F.col("_heavy"),
                                       F.floor(chunk_on / F.lit(policy.chunk_width)))
                      .otherwise(F.lit(0)).cast("bigint"))
@@ -88,9 +102,12 @@ def scan_previous(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         within = F.last("_marked", ignorenulls=True).over(
             w.rowsBetween(Window.unboundedPreceding, upper))
     d = d.withColumn("_within", within)
+    if not hot:
+        return (d.withColumn(out, F.col("_within"))
+                .drop("_heavy", "_chunk", "_marked", "_order", "_within"))
 
     # One row per chunk of a heavy key: its last marked row, then the last one
-    # of all earlier chunks.
+    # of all earlier chunks. The table has (heavy keys x chunks) rows.
     summary = (d.where(F.col("_heavy"))
                .groupBy(*keys, "_chunk")
                .agg(F.max_by(F.col("_marked"),

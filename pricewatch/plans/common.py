@@ -75,7 +75,8 @@ def price_changes(price_history: DataFrame, policy: SkewSplit = HOURLY) -> DataF
     """
     rows = distinct_by(price_history.select("seq", "product_id", "observed_at", "price"), ["seq"])
     with_prev = scan_previous(rows, ["product_id"], ORDER, F.unix_micros("observed_at"),
-                              {"price": F.col("price")}, out="_prev", policy=policy)
+                              {"price": F.col("price")}, out="_prev", policy=policy,
+                              count_on=price_history.select("product_id"))
     return with_prev.select("seq", "product_id", "observed_at", "price",
                             F.col("_prev.price").alias("old_price"))
 
