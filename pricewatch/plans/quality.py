@@ -22,7 +22,7 @@ def price_outliers(price_history: DataFrame, low_share: float = LOW_SHARE,
     The median is an approximate percentile (mergeable sketches, so a hot
     product is summarised map-side like any other); flags are ``zero``,
     ``low`` and ``high``. These rows move the market mean and the model's
-    labels, so reviewers see them before stats and training.
+    labels, so they are worth checking before stats and training.
     """
     rows = distinct_by(priced(price_history).select("seq", "product_id", "price", "observed_at"),
                        ["seq"])
