@@ -275,3 +275,52 @@ FROM g WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.search_term = g.search_term AND
 def run_collector_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return collector_gaps(t.search_terms, t.listings)
+
+
+def term_coverage(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Per search term and six-hour collection run, how much of what it found is known.
+
+    ``relevant_cards`` counts the distinct links among the run's relevant
+    cards (a card shown on two pages of one run counts once), ``known_cards``
+    those whose exact link is already in the catalogue, and ``known_share``
+    their ratio; a falling share means the term is surfacing new stock.
+    Repeats of a link within a run, stored copies included, collapse in a
+    map-side aggregate before the first shuffle, so no row is shuffled for
+    de-duplication alone and a card that fills a large share of the listings
+    brings at most one row per term and run to the join with the catalogue.
+    """
+    block = F.floor(F.unix_micros("observed_at") / F.lit(SIX_HOURS_US)).cast("bigint")
+    relevant = is_relevant(F.col("search_term"), F.col("product_name"), F.col("link"))
+    cards = (listings.where(relevant)
+             .select("search_term", block.alias("block"), "link").distinct())
+    known = products.select("link").distinct().withColumn("_known", F.lit(True))
+    per_run = (cards.join(known, "link", "left")
+               .groupBy("search_term", "block")
+               .agg(F.count(F.lit(1)).alias("relevant_cards"),
+                    F.count("_known").alias("known_cards")))
+    return per_run.select(
+        "search_term",
+        F.timestamp_micros(F.col("block") * F.lit(SIX_HOURS_US)).alias("run_start"),
+        "relevant_cards", "known_cards",
+        (F.col("known_cards") / F.col("relevant_cards")).alias("known_share"))
+
+
+TERM_COVERAGE_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (seq) * FROM listings),
+t AS (SELECT *, {_TOKEN_SQL} AS model_token FROM l),
+r AS (SELECT DISTINCT search_term,
+             CAST(floor(epoch_us(observed_at) / 21600000000.0) AS BIGINT) AS block, link
+      FROM t WHERE product_name IS NOT NULL AND link IS NOT NULL AND model_token IS NOT NULL
+        AND contains(product_name, model_token)),
+k AS (SELECT search_term, block, count(*) AS relevant_cards,
+             count(*) FILTER (WHERE link IN (SELECT link FROM products)) AS known_cards
+      FROM r GROUP BY search_term, block)
+SELECT search_term, make_timestamptz(block * 21600000000) AS run_start, relevant_cards,
+       known_cards, known_cards / relevant_cards AS known_share
+FROM k
+"""
+
+
+def run_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return term_coverage(t.listings, t.products)
