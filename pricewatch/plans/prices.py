@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import utc_day
-from ..functions.titles import series
-from ..operators.latest import distinct_by, first_per_key
+from ..functions.titles import SERIES, UNKNOWN_SERIES, series
+from ..operators.latest import distinct_by, first_per_key, last_per_key
 from ..operators.sequence import HOURLY, SkewSplit, scan_previous
 from ..operators.topk import top_k
 from ..sources.tables import Tables
@@ -306,6 +306,70 @@ def run_daily_series_price_index(spark: SparkSession, tables_dir: str) -> DataFr
     return daily_series_price_index(t.price_history, t.products)
 
 
+def iso_week_start(ts: Column) -> Column:
+    """Monday of the UTC ISO week of a timestamp."""
+    day = utc_day(ts)
+    return F.date_sub(day, F.weekday(day))
+
+
+def weekly_series_trend(price_history: DataFrame, products: DataFrame) -> DataFrame:
+    """Weekly offer price level per graphics series and its change from the week before.
+
+    A product's offer price in a week is its last priced sighting of that
+    week (by time, then seq), so a product seen many times counts once and
+    a hot product costs one row per map partition and week before the
+    shuffle. Per week and series: the number of catalogue products on
+    offer, their exact median and lowest price, and the change in median
+    from the same series' previous calendar week (null when the series had
+    no offers that week). The median's buffer holds one count per distinct
+    price, not one entry per row, and is combined on the map side.
+    """
+    rows = priced(price_history).select("product_id", "price", "observed_at", "seq",
+                                        iso_week_start(F.col("observed_at")).alias("week_start"))
+    weekly = last_per_key(rows, ["product_id", "week_start"], ORDER)
+    names = products.select("product_id", series(F.col("product_name")).alias("series"))
+    per_week = (weekly.join(names, "product_id")
+                .groupBy("week_start", "series")
+                .agg(F.count(F.lit(1)).alias("offers"),
+                     F.median("price").alias("median_price"),
+                     F.min("price").alias("min_price")))
+    # One row per series and week: the window is over the aggregate only.
+    w = Window.partitionBy("series").orderBy("week_start")
+    follows = F.lag("week_start").over(w) == F.date_sub(F.col("week_start"), 7)
+    prev = F.when(follows, F.lag("median_price").over(w))
+    return (per_week.withColumn("prev_median_price", prev)
+            .select("week_start", "series", "offers", "median_price", "min_price",
+                    "prev_median_price",
+                    (F.col("median_price") - F.col("prev_median_price")).alias("median_change")))
+
+
+WEEKLY_SERIES_TREND_SQL = f"""
+WITH h AS (SELECT product_id, price, observed_at, seq,
+                  CAST(date_trunc('week', observed_at) AS DATE) AS week_start
+           FROM price_history WHERE price IS NOT NULL),
+l AS (SELECT DISTINCT ON (product_id, week_start) product_id, week_start, price FROM h
+      ORDER BY product_id, week_start, observed_at DESC, seq DESC),
+f AS (SELECT product_id,
+             coalesce(nullif(regexp_extract(product_name, '{'|'.join(SERIES)}'), ''), '{UNKNOWN_SERIES}') AS series
+      FROM products),
+g AS (SELECT week_start, series, count(*) AS offers, CAST(median(price) AS DOUBLE) AS median_price,
+             min(price) AS min_price
+      FROM l JOIN f USING (product_id) GROUP BY week_start, series),
+p AS (SELECT *, CASE WHEN lag(week_start) OVER (PARTITION BY series ORDER BY week_start) = week_start - 7
+                     THEN lag(median_price) OVER (PARTITION BY series ORDER BY week_start) END
+                  AS prev_median_price
+      FROM g)
+SELECT week_start, series, offers, median_price, min_price, prev_median_price,
+       median_price - prev_median_price AS median_change
+FROM p
+"""
+
+
+def run_weekly_series_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return weekly_series_trend(t.price_history, t.products)
+
+
 def approx_daily_distinct_products(price_history: DataFrame, exact_below: int = 1000,
                                    rsd: float = 0.01) -> DataFrame:
     """Estimated distinct products priced per day, exact for small days."""
