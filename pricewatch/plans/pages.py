@@ -17,7 +17,8 @@ def extract_listings(pages: DataFrame) -> DataFrame:
     """One row per named card per distinct page.
 
     Pages stored twice are parsed twice but give identical rows, which are
-    collapsed on (url, position); no page body is shuffled.
+    collapsed on (url, position) after parsing, so only card rows, not page
+    bodies, are shuffled for it.
     """
     cards = page_cards(pages).select("search_term", "url", "observed_at",
                                      F.explode("cards").alias("c"))

@@ -154,10 +154,11 @@ def page_cards(pages: DataFrame, classes: tuple[str, str, str] = (CARD_CLASS, NA
                spread: bool = True) -> DataFrame:
     """One row per stored page with the list of its complete cards.
 
-    With ``spread`` the pages are first hash-partitioned by url into the
-    session's shuffle partitions: parsing runs in parallel however the pages
-    were stored, and copies of a page land in the same partition, so a later
-    de-duplication on (url, position) needs no second shuffle.
+    Pages are parsed where they are read, so page bodies are not shuffled.
+    Only with ``spread`` and a scan that yields fewer partitions than the
+    cluster has cores (a few large files) are the pages first
+    hash-partitioned by url over all cores, so parsing still runs in
+    parallel.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +169,8 @@ def page_cards(pages: DataFrame, classes: tuple[str, str, str] = (CARD_CLASS, NA
 
     ship_package(pages.sparkSession)
     rows = pages.select("search_term", "url", "observed_at", "html")
-    if spread and pages.isStreaming is False:
-        parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartition(parts, "url")
+    if spread and not pages.isStreaming:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < cores:
+            rows = rows.repartition(cores, "url")
     return rows.mapInPandas(extract, PAGE_CARDS)
