@@ -301,6 +301,18 @@ def daily_series_price_index(price_history: DataFrame, products: DataFrame) -> D
                  F.min("price").alias("min_price"), F.max("price").alias("max_price")))
 
 
+DAILY_SERIES_PRICE_INDEX_SQL = f"""
+WITH h AS (SELECT DISTINCT ON (seq) * FROM price_history WHERE price IS NOT NULL),
+f AS (SELECT product_id,
+             coalesce(nullif(regexp_extract(product_name, '{'|'.join(SERIES)}'), ''), '{UNKNOWN_SERIES}') AS series
+      FROM products)
+SELECT CAST(h.observed_at AT TIME ZONE 'UTC' AS DATE) AS day, f.series, count(*) AS sightings,
+       CAST(round(avg(h.price)) AS BIGINT) AS avg_price, min(h.price) AS min_price,
+       max(h.price) AS max_price
+FROM h JOIN f USING (product_id) GROUP BY 1, 2
+"""
+
+
 def run_daily_series_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return daily_series_price_index(t.price_history, t.products)
