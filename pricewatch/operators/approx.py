@@ -17,12 +17,26 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, out: str,
     little, and small counts come out without estimation error. At
     ``rsd=0.01`` a group of fewer than 100 values is always estimated far
     below ``exact_below``.
+
+    A group whose values are all null counts 0; a null group key is a
+    group of its own, matched null-safely in the exact pass.
     """
-    rows = df.where(F.col(value).isNotNull())
-    estimate = rows.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = estimate.where(F.col("_est") < exact_below).select(*groups)
-    exact = (rows.join(small, list(groups), "left_semi")
+    estimate = df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    keys = [f"_key{i}" for i in range(len(groups))]
+    small = (estimate.where(F.col("_est") < exact_below)
+             .select(*[F.col(g).alias(k) for g, k in zip(groups, keys)]))
+    exact = (df.where(F.col(value).isNotNull())
+             .join(small, _same_keys(groups, keys), "left_semi")
              .select(*groups, value).distinct()
-             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimate.join(exact, list(groups), "left")
+             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact"))
+             .select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], "_exact"))
+    return (estimate.join(exact, _same_keys(groups, keys), "left")
             .select(*groups, F.coalesce("_exact", "_est").cast("bigint").alias(out)))
+
+
+def _same_keys(groups: Sequence[str], keys: Sequence[str]):
+    cond = None
+    for g, k in zip(groups, keys):
+        c = F.col(g).eqNullSafe(F.col(k))
+        cond = c if cond is None else cond & c
+    return cond
