@@ -9,7 +9,7 @@ from ..functions.text import WS
 from ..operators.latest import last_per_key
 from ..sources.tables import PRODUCTS, Tables
 from .common import ORDER
-from .listings import relevant_listings
+from .listings import RELEVANT_LISTINGS_SQL, relevant_listings
 
 CATALOGUE_COLUMNS = tuple(PRODUCTS.fieldNames())
 # Column order of upsert results: the natural key first.
@@ -151,6 +151,24 @@ def catalogue_changes(products: DataFrame, upserted: DataFrame) -> DataFrame:
             .select("link", "change", "old_name", "new_name", "seen_at"))
 
 
+CATALOGUE_CHANGES_SQL = f"""
+WITH r AS ({RELEVANT_LISTINGS_SQL}),
+c AS (SELECT DISTINCT ON (link) link, product_name, observed_at, seq FROM r
+      ORDER BY link, observed_at DESC, seq DESC),
+m AS (SELECT coalesce(p.link, c.link) AS link, p.product_name AS old_name, c.link IS NOT NULL
+               AND (p.last_seen_at IS NULL OR c.observed_at > p.last_seen_at
+                    OR (c.observed_at = p.last_seen_at AND coalesce(c.seq > p.last_seq, true)))
+               AS take,
+             c.product_name AS card_name, c.observed_at AS card_seen, p.last_seen_at
+      FROM products p FULL JOIN c ON p.link = c.link),
+u AS (SELECT link, old_name, CASE WHEN take THEN card_name ELSE old_name END AS new_name,
+             CASE WHEN take THEN card_seen ELSE last_seen_at END AS seen_at FROM m)
+SELECT link, CASE WHEN old_name IS NULL THEN 'new' ELSE 'renamed' END AS change,
+       old_name, new_name, seen_at
+FROM u WHERE old_name IS NULL OR old_name <> new_name
+"""
+
+
 def run_catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return catalogue_changes(t.products, catalogue_upsert(t.products, t.listings))
