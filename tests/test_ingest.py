@@ -105,3 +105,31 @@ def test_upsert_ids_are_unique_on_stored_tables(spark, sf001):
     assert out.count() == out.select("product_id").distinct().count()
     assert out.count() == out.select("link").distinct().count()
     assert out.where(F.col("product_id").isNull()).count() == 0
+
+
+def test_page_ingest_appends_valid_priced_cards_once(spark, sf0001):
+    from pricewatch.functions.prices import parse_price_text
+    from pricewatch.functions.search import is_relevant
+    from pricewatch.plans import pages
+    t = Tables(spark, sf0001)
+    s = store(spark)
+    first = ingest.page_ingest(s, t.listing_pages, "p1", t.products)
+    extracted = pages.extract_listings(t.listing_pages)
+    valid_priced = (extracted
+                    .where(is_relevant(F.col("search_term"), F.col("product_name"), F.col("link")))
+                    .select("url", "position", "link",
+                            parse_price_text(F.col("price_text")).alias("price"), "observed_at")
+                    .where(F.col("price").isNotNull()))
+    got = sorted(map(tuple, first.select("url", "position", "link", "price", "observed_at")
+                     .collect()))
+    assert got == sorted(map(tuple, valid_priced.collect()))
+    # Every row carries its link's id in the new snapshot; known links keep their old ids.
+    published = s.catalogue.read().select("link", "product_id")
+    assert first.join(published, ["link", "product_id"], "left_anti").count() == 0
+    moved = (t.products.select("link", F.col("product_id").alias("old_id"))
+             .join(published, "link").where(F.col("old_id") != F.col("product_id")))
+    assert moved.count() == 0
+    # A rerun of the same pages appends nothing.
+    second = ingest.page_ingest(s, t.listing_pages, "p1", t.products)
+    assert second.count() == len(got)
+    assert s.history.read().count() == len(got)
