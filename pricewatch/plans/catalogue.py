@@ -9,7 +9,7 @@ from ..functions.text import WS
 from ..operators.latest import last_per_key
 from ..sources.tables import PRODUCTS, Tables
 from .common import ORDER
-from .listings import RELEVANT_LISTINGS_SQL, relevant_listings
+from .listings import RELEVANT_LISTINGS_SQL, relevant_rows
 
 CATALOGUE_COLUMNS = tuple(PRODUCTS.fieldNames())
 # Column order of upsert results: the natural key first.
@@ -102,7 +102,7 @@ def assign_new_ids(rows: DataFrame, first_round: int = 0) -> DataFrame:
 
 def catalogue_upsert(products: DataFrame, listings: DataFrame) -> DataFrame:
     """Merge relevant cards (priced or not) into the catalogue by exact link."""
-    return merge_cards(products, latest_cards(relevant_listings(listings))).select(*UPSERT_COLUMNS)
+    return merge_cards(products, latest_cards(relevant_rows(listings))).select(*UPSERT_COLUMNS)
 
 
 def publish_merged(store, current: DataFrame, candidates: DataFrame, version: int,
@@ -134,7 +134,7 @@ def run_catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.storage import CatalogueStore
     t = Tables(spark, tables_dir)
     store = CatalogueStore(spark, run_folder(spark, "catalogue"))
-    candidates = latest_cards(relevant_listings(t.listings))
+    candidates = latest_cards(relevant_rows(t.listings))
     published = publish_merged(store, t.products, candidates, version=1, baseline=t.products)
     return published.select(*UPSERT_COLUMNS)
 

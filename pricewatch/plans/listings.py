@@ -47,9 +47,16 @@ def run_parsed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relevant_listings(listings: DataFrame) -> DataFrame:
     """Cards whose title contains the model number of the term that found them."""
-    rows = distinct_listings(listings.select("seq", "search_term", "product_name", "link",
-                                             "observed_at"))
-    return (rows.where(is_relevant(F.col("search_term"), F.col("product_name"), F.col("link")))
+    return distinct_listings(relevant_rows(listings))
+
+
+def relevant_rows(listings: DataFrame) -> DataFrame:
+    """As ``relevant_listings`` with stored copies kept.
+
+    For jobs that keep one row per key anyway (the latest card per link), so
+    copies never reach their result and need no shuffle of their own.
+    """
+    return (listings.where(is_relevant(F.col("search_term"), F.col("product_name"), F.col("link")))
             .select("seq", "search_term", model_token(F.col("search_term")).alias("model_token"),
                     "product_name", "link", "observed_at"))
 
