@@ -19,7 +19,9 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,34 +41,60 @@ from pricewatch.session import run_folder, ship_package
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 IDS_MAGIC, SEEK_MAGIC, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+TEXT_BYTES_AT_ONCE = 16_000_000
 _MANIFEST = "part int, path string, documents bigint, tokens bigint"
 _DIGESTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
+def _split_stop(word: str) -> tuple[str, str]:
+    """A word and the full stop or comma after its last letter, which are encoded apart.
+
+    Plain ASCII words are lower-cased, as the tokenizer does itself.
+    """
+    stop = word[-1:] if word.endswith((".", ",")) and word[-2:-1].isalpha() else ""
+    word = word[:-1] if stop else word
+    return (word.lower() if word.isascii() and word.isalpha() else word), stop
+
+
 class WordEncoder:
     """Encodes texts through a tokenizer whose tokens never cross white space.
 
-    Such a tokenizer gives a text the ids of its words in order, so each word
-    is encoded once and then looked up. The memory for known words is bounded.
+    Such a tokenizer lower-cases, splits letters from punctuation and gives a
+    text the ids of its words in order, so each word is encoded once and then
+    looked up. Known words are held in two
+    generations of bounded size; common words move on to the younger one.
     """
 
     def __init__(self, tokenizer_json: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.code = "H" if self.width == 2 else "I"
         self.cached_words = cached_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.cached_words:
-            self.known = {w: self.known[w] for w in words if w in self.known}
+        if len(self.known) > self.cached_words:
+            self.known, self.older = {}, self.known
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if new:
+            parts = [_split_stop(words[i]) for i in new]
+            self._learn({part for pair in parts for part in pair if part not in self.known})
+            for i, (word, stop) in zip(new, parts):
+                found[i] = self.known[word] + self.known[stop]
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of words to the younger generation."""
+        self.known.update((w, self.older[w]) for w in words if w in self.older)
+        new = [w for w in words if w not in self.older]
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, f"<u{self.width}").tobytes()
-        return [self.known[w] for w in words]
+            self.known.update((w, array(self.code, coded.ids).tobytes()) for w, coded in zip(
+                part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after another, and where each text starts."""
@@ -79,11 +107,20 @@ class WordEncoder:
         word = coded.indices.to_numpy()
         length = size[word]
         after = np.cumsum(length)
-        places = np.arange(after[-1] if len(after) else 0) + np.repeat(begin[word] - (after - length), length)
+        total = int(after[-1]) if len(after) else 0
+        kind = np.int32 if max(total, len(table)) < 1 << 31 else np.int64
+        places = np.arange(total, dtype=kind)
+        places += np.repeat((begin[word] - (after - length)).astype(kind), length)
         offsets = lists.offsets.to_numpy().astype(np.int64)
         return table[places], np.concatenate([[0], after])[offsets - offsets[0]]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this worker process, which serves many partitions in turn."""
+    return WordEncoder(tokenizer_json)
+
+
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str,
                 end_id: int) -> Iterator[pa.RecordBatch]:
     """Write one partition, already in order, as one file and report it.
@@ -91,7 +128,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json:
     Every attempt writes a file of its own name; only the reported one counts,
     so a repeated task cannot leave half a file in the result.
     """
-    encoder = WordEncoder(tokenizer_json)
+    encoder = _encoder(tokenizer_json)
     kind, compressor = f"<u{encoder.width}", zstandard.ZstdCompressor(level=3)
     part = TaskContext.get().partitionId()
     store, root = fs.FileSystem.from_uri(folder)
@@ -105,7 +142,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json:
             store.create_dir(root, recursive=True)
             out = store.open_output_stream(path, compression=None)
         doc_ids.append(batch["doc_id"])
-        for texts in slices(batch["text"]):
+        for texts in slices(batch["text"], TEXT_BYTES_AT_ONCE):
             ids, starts = encoder.encode(texts)
             for a, b in zip(starts[:-1], starts[1:]):
                 plain = np.concatenate([ids[a:b], end]).tobytes()
