@@ -43,7 +43,8 @@ def best_match(pattern: str, text: str, most: int) -> tuple[int, int] | None:
     for i, c in enumerate(pattern):
         places[c] = places.get(c, 0) | 1 << i
     full, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    up, down, score, best = full, 0, len(pattern), None
+    up, down, score = full, 0, len(pattern)
+    best = (score, 0) if score <= most else None
     for end, c in enumerate(text, 1):
         eq = places.get(c, 0)
         flat = eq | down
