@@ -37,7 +37,8 @@ def repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFra
     Overlapping and touching windows of a document are merged into one range.
     """
     windows = stored(docs.where(F.col("doc_id").isNotNull())
-                     .select("doc_id", F.explode(_windows(_text_lines(plain_text()), window_lines)).alias("w"))
+                     .select("doc_id", _text_lines(plain_text()).alias("lines"))
+                     .select("doc_id", F.explode(_windows(F.col("lines"), window_lines)).alias("w"))
                      .select("doc_id", "w.*"), "line-windows")
     kept = (windows.groupBy("h1", "h2")
             .agg(F.min(F.struct("doc_id", "place")).alias("keep"), F.count(F.lit(1)).alias("n"))
@@ -61,20 +62,19 @@ def without_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     """
     ranges = (repeated_lines(docs, window_lines).groupBy("doc_id")
               .agg(F.collect_list(F.struct("first", "last")).alias("gone")))
-    joined = docs.select("doc_id", plain_text().alias("text")).join(ranges, "doc_id", "left")
-    lines = _text_lines(F.col("text"))
-    removed = F.array_distinct(F.flatten(F.transform(F.col("gone"), lambda r: F.transform(
-        F.slice(lines, r["first"] + 1, r["last"] - r["first"] + 1), lambda x: x["at"]))))
-    # Ranges of places among all lines, so that one pass over the lines finds what stays.
-    spans = F.transform(F.col("gone"), lambda r: F.struct(
-        F.element_at(lines, r["first"] + 1)["at"].alias("a"), F.element_at(lines, r["last"] + 1)["at"].alias("b")))
+    joined = (docs.select("doc_id", plain_text().alias("text")).join(ranges, "doc_id", "left")
+              .select("doc_id", "text", "gone", _text_lines(F.col("text")).alias("lines")))
+    # The same ranges as places among all lines, blank ones included.
+    spans = F.transform("gone", lambda r: F.struct(
+        F.element_at("lines", r["first"] + 1)["at"].alias("a"), F.element_at("lines", r["last"] + 1)["at"].alias("b")))
     stays = F.filter(F.split("text", "\n"), lambda line, i: (F.trim(line) == "") | ~F.exists(
-        F.col("spans"), lambda s: (s["a"] <= i) & (i <= s["b"])))
-    return (joined.withColumn("spans", F.when(F.col("gone").isNotNull(), spans))
+        "spans", lambda s: (s["a"] <= i) & (i <= s["b"])))
+    return (joined.select("doc_id", "text", "gone", F.size("lines").alias("n_lines"), spans.alias("spans"))
             .select("doc_id",
-                    F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias("text"),
-                    F.size(lines).alias("n_lines"),
-                    F.when(F.col("gone").isNull(), 0).otherwise(F.size(removed)).alias("n_removed")))
+                    F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias("text"),
+                    "n_lines",
+                    F.when(F.col("gone").isNull(), 0).otherwise(F.aggregate(
+                        "gone", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)).alias("n_removed")))
 
 
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
