@@ -6,93 +6,45 @@ by ``seq``. Questions such as "the previous price" or "the title run this
 sighting belongs to" need the rows before each row of the same key.
 
 A plain window partitioned by the key sends every row of a key to one task,
-and one product (or user) may hold a large share of all rows. Here keys
-heavier than a threshold are cut into ordered chunks (time or sequence
-buckets): each chunk is windowed on its own, in parallel, and the value
-carried in from earlier chunks comes from a small table with one row per
-chunk of the heavy keys. The result is exact; only the work is spread.
+and one product (or user) may hold a large share of all rows. Here every key
+is cut into ordered chunks of fixed width (of time or of sequence numbers).
+Each chunk is windowed on its own, in parallel, and the value carried in from
+earlier chunks comes from a table with one row per key and chunk. The result
+is that of the plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class SkewSplit:
-    """When and how a key's rows are split into chunks.
-
-    A key is heavy when it holds more than ``heavy_fraction`` of all rows and
-    at least ``heavy_min_rows`` rows; at most ``1 / heavy_fraction`` keys can
-    be heavy, so their list is small enough to broadcast. Heavy keys are cut
-    into buckets of ``chunk_width`` units of the chunk column (microseconds
-    for a timestamp, plain units for a number).
-    """
-    heavy_fraction: float = 0.001
-    heavy_min_rows: int = 500_000
-    chunk_width: int = 3_600_000_000
-
-    @staticmethod
-    def always(chunk_width: int) -> "SkewSplit":
-        """Split every key; for tests of the split path."""
-        return SkewSplit(heavy_fraction=0.0, heavy_min_rows=0, chunk_width=chunk_width)
-
-
-HOURLY = SkewSplit()
-
-
-def heavy_keys(df: DataFrame, keys: Sequence[str], policy: SkewSplit) -> list[tuple]:
-    """Keys holding more rows than the policy allows.
-
-    One aggregation job with map-side partial counts; the list it returns
-    holds at most ``1 / heavy_fraction`` keys, so it is small enough to bring
-    to the driver and to embed in the plan as a literal set.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    limit = F.greatest(total * F.lit(policy.heavy_fraction), F.lit(policy.heavy_min_rows))
-    hot = counts.where(F.col("_n") > limit).select(*keys)
-    if policy.heavy_fraction > 0:
-        hot = hot.limit(int(1 / policy.heavy_fraction) + 1)
-    return [tuple(r) for r in hot.collect()]
-
-
-def _is_heavy(keys: Sequence[str], hot: list[tuple]) -> Column:
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([k[0] for k in hot])
-    return F.struct(*keys).isin([F.struct(*[F.lit(v) for v in k]) for k in hot])
+# Chunk width for columns in epoch microseconds. A product seen every six hours
+# has 28 rows a week, so the carry table is a small part of the history.
+WEEK = 7 * 24 * 3_600_000_000
 
 
 def scan_previous(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                   chunk_on: Column, values: Mapping[str, Column], out: str = "_prev",
                   marker: Column | None = None, inclusive: bool = False,
-                  policy: SkewSplit = HOURLY, count_on: DataFrame | None = None) -> DataFrame:
+                  chunk_width: int = WEEK) -> DataFrame:
     """Add struct column ``out``: ``values`` of the last marked row before each row.
 
     Rows are ordered per key by ``order_by``. With no ``marker`` every row is
     marked; with ``inclusive`` the row itself counts. ``chunk_on`` is a
     numeric column rising with the order (epoch microseconds of the time, or
-    the sequence number) used to cut heavy keys into chunks. Heaviness is
-    judged on ``count_on`` when given (a cheaper frame with the same keys,
-    such as the table before de-duplication), else on ``df``. Without heavy
-    keys the plan is a plain window per key.
+    the sequence number); a chunk spans ``chunk_width`` of its units. Rows with
+    a null key form one chunk.
     """
     value_struct = F.struct(*[c.alias(n) for n, c in values.items()])
     order_struct = F.struct(*[F.col(c) for c in order_by])
     marked = value_struct if marker is None else F.when(marker, value_struct)
 
-    hot = heavy_keys(count_on if count_on is not None else df, keys, policy)
-    heavy = _is_heavy(keys, hot) if hot else F.lit(False)
-    d = (df.withColumn("_heavy", heavy)
-         .withColumn("_chunk", F.when(F.col("_heavy"),
-                                      F.floor(chunk_on / F.lit(policy.chunk_width)))
-                     .otherwise(F.lit(0)).cast("bigint"))
-         .withColumn("_marked", marked)
-         .withColumn("_order", order_struct))
+    keyed = reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in keys])
+    d = (df.withColumn("_chunk", F.when(keyed, F.floor(chunk_on / F.lit(chunk_width))).otherwise(0))
+         .withColumn("_marked", marked))
 
     w = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c) for c in order_by])
     if marker is None and not inclusive:
@@ -101,22 +53,14 @@ def scan_previous(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         upper = Window.currentRow if inclusive else -1
         within = F.last("_marked", ignorenulls=True).over(
             w.rowsBetween(Window.unboundedPreceding, upper))
-    d = d.withColumn("_within", within)
-    if not hot:
-        return (d.withColumn(out, F.col("_within"))
-                .drop("_heavy", "_chunk", "_marked", "_order", "_within"))
 
-    # One row per chunk of a heavy key: its last marked row, then the last one
-    # of all earlier chunks. The table has (heavy keys x chunks) rows.
-    summary = (d.where(F.col("_heavy"))
-               .groupBy(*keys, "_chunk")
-               .agg(F.max_by(F.col("_marked"),
-                             F.when(F.col("_marked").isNotNull(), F.col("_order")))
-                    .alias("_chunk_last")))
+    # The last marked row of each chunk, then the last one of all earlier chunks.
+    # Partial sums of it cross the shuffle, not the rows.
+    summary = d.groupBy(*keys, "_chunk").agg(
+        F.max_by("_marked", F.when(F.col("_marked").isNotNull(), order_struct)).alias("_chunk_last"))
     wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_chunk",
                            F.last("_chunk_last", ignorenulls=True).over(wc).alias("_carry"))
-
-    joined = d.join(carry, [*keys, "_chunk"], "left")
-    return (joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry")))
-            .drop("_heavy", "_chunk", "_marked", "_order", "_within", "_carry"))
+    return (d.withColumn("_within", within).join(carry, [*keys, "_chunk"], "left")
+            .withColumn(out, F.coalesce(F.col("_within"), F.col("_carry")))
+            .select(*df.columns, out))

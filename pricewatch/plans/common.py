@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.titles import title_feature_columns
 from ..operators.latest import distinct_by, last_per_key
-from ..operators.sequence import HOURLY, SkewSplit, scan_previous
+from ..operators.sequence import WEEK, scan_previous
 
 ORDER = ("observed_at", "seq")
 def one_day() -> Column:
@@ -67,7 +67,7 @@ def current_offers(products: DataFrame, price_history: DataFrame) -> DataFrame:
             .withColumns(title_feature_columns(F.col("product_name"))))
 
 
-def price_changes(price_history: DataFrame, policy: SkewSplit = HOURLY) -> DataFrame:
+def price_changes(price_history: DataFrame, chunk_width: int = WEEK) -> DataFrame:
     """Every distinct sighting with the previous sighting's price of its product.
 
     Rows stored twice (same seq) count once; null prices stay in the chain,
@@ -75,8 +75,7 @@ def price_changes(price_history: DataFrame, policy: SkewSplit = HOURLY) -> DataF
     """
     rows = distinct_by(price_history.select("seq", "product_id", "observed_at", "price"), ["seq"])
     with_prev = scan_previous(rows, ["product_id"], ORDER, F.unix_micros("observed_at"),
-                              {"price": F.col("price")}, out="_prev", policy=policy,
-                              count_on=price_history.select("product_id"))
+                              {"price": F.col("price")}, out="_prev", chunk_width=chunk_width)
     return with_prev.select("seq", "product_id", "observed_at", "price",
                             F.col("_prev.price").alias("old_price"))
 

@@ -10,7 +10,7 @@ from ..functions.search import is_relevant, model_token
 from ..functions.text import words
 from ..operators.approx import approx_distinct
 from ..operators.latest import distinct_by
-from ..operators.sequence import HOURLY, SkewSplit, scan_previous
+from ..operators.sequence import WEEK, scan_previous
 from ..sources.storage import write_quarantine
 from ..sources.tables import Tables
 from ..session import run_folder
@@ -174,7 +174,7 @@ SELECT r.seq, r.link, p.price, r.observed_at FROM r JOIN p USING (seq) WHERE p.p
 """
 
 
-def product_name_history(listings: DataFrame, policy: SkewSplit = HOURLY) -> DataFrame:
+def product_name_history(listings: DataFrame, chunk_width: int = WEEK) -> DataFrame:
     """Runs of consecutive sightings of a link under the same title.
 
     Each sighting learns the previous title of its link, a changed title
@@ -185,12 +185,12 @@ def product_name_history(listings: DataFrame, policy: SkewSplit = HOURLY) -> Dat
         F.col("product_name").isNotNull() & F.col("link").isNotNull())
     chunk = F.unix_micros("observed_at")
     prev = scan_previous(rows, ["link"], ORDER, chunk, {"name": F.col("product_name")},
-                         out="_p", policy=policy)
+                         out="_p", chunk_width=chunk_width)
     starts = prev.withColumn("_start", F.col("_p").isNull()
                              | (F.col("_p.name") != F.col("product_name")))
     carried = scan_previous(starts, ["link"], ORDER, chunk,
                             {"seq": F.col("seq"), "observed_at": F.col("observed_at")},
-                            out="_s", marker=F.col("_start"), inclusive=True, policy=policy)
+                            out="_s", marker=F.col("_start"), inclusive=True, chunk_width=chunk_width)
     return (carried.groupBy("link", F.col("_s.seq").alias("first_seq"))
             .agg(F.first("product_name").alias("product_name"),
                  F.first("_s.observed_at").alias("first_seen_at"),

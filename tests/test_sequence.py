@@ -1,16 +1,16 @@
-"""The hot-key split gives the same rows as a plain per-key window."""
+"""Windows over chunks of a key give the same rows as a plain per-key window."""
 
 from __future__ import annotations
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricewatch.operators.sequence import SkewSplit, scan_previous
+from pricewatch.operators.sequence import scan_previous
 from pricewatch.plans import listings, prices
 from pricewatch.plans.common import price_changes
 from pricewatch.sources.tables import Tables
 
-SPLIT = SkewSplit.always(6 * 3600 * 1_000_000)
+SPLIT = 6 * 3600 * 1_000_000
 
 
 def test_previous_price_split_equals_window(spark, odd):
@@ -38,7 +38,7 @@ def test_marker_carry_inclusive(spark):
         [(1, i, i % 4 == 0) for i in range(1, 40)] + [(2, 5, False), (2, 6, True)],
         "k bigint, s bigint, m boolean")
     out = scan_previous(df, ["k"], ["s"], F.col("s"), {"s": F.col("s")}, out="p",
-                        marker=F.col("m"), inclusive=True, policy=SkewSplit.always(7))
+                        marker=F.col("m"), inclusive=True, chunk_width=7)
     got = {(r.k, r.s): (r.p.s if r.p else None) for r in out.collect()}
     for (k, s), p in got.items():
         if k == 1:
