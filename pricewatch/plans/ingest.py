@@ -122,9 +122,21 @@ def run_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_ingest(store, t.listing_pages, "pages", t.products)
 
 
+def append_history(store: HistoryStore, listings: DataFrame, batch_id: str) -> DataFrame:
+    """Append the sightings of a batch of cards to the history and return what is stored of it.
+
+    A retried batch replaces its own rows.
+    """
+    rows = history_append(listings)
+    store.append(rows, batch_id)
+    stored = store.read_batch(batch_id)
+    return rows if stored is None else stored.select(*rows.columns)
+
+
 def run_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History rows the stored cards add (before catalogue ids are attached)."""
-    return history_append(Tables(spark, tables_dir).listings)
+    """The stored history rows of all cards, under their links."""
+    store = HistoryStore(spark, run_folder(spark, "appended_history"))
+    return append_history(store, Tables(spark, tables_dir).listings, "listings")
 
 
 def incremental_catalogue_replay(store: Store, products: DataFrame, listings: DataFrame) -> DataFrame:

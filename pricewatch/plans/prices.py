@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ..functions.text import utc_day
 from ..functions.titles import SERIES, UNKNOWN_SERIES, series
 from ..operators.latest import distinct_by, first_per_key, last_per_key
-from ..operators.sequence import HOURLY, SkewSplit, scan_previous
+from ..operators.sequence import WEEK, scan_previous
 from ..operators.topk import top_k
+from ..session import run_folder
+from ..sources.storage import HistoryStore
 from ..sources.tables import Tables
 from .common import (one_day, ORDER, drops, last_observation, latest_prices,
                      latest_prices_as_of, moment, priced, price_changes, rounded_mean)
@@ -57,9 +59,9 @@ def run_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_drops(price_history: DataFrame, products: DataFrame, k: int = 5,
-                policy: SkewSplit = HOURLY) -> DataFrame:
+                chunk_width: int = WEEK) -> DataFrame:
     """The k largest single falls between consecutive sightings, over all history."""
-    d = (drops(price_changes(price_history, policy))
+    d = (drops(price_changes(price_history, chunk_width))
          .join(products.select("product_id", "product_name", "link"), "product_id"))
     ranked = top_k(d, [F.col("discount").desc(), F.col("product_id"), F.col("observed_at"),
                        F.col("seq")], k)
@@ -85,9 +87,9 @@ def run_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def largest_drop_per_product(price_history: DataFrame, products: DataFrame,
-                             policy: SkewSplit = HOURLY) -> DataFrame:
+                             chunk_width: int = WEEK) -> DataFrame:
     """Each catalogue product's largest fall; ties go to the earliest sighting."""
-    d = (drops(price_changes(price_history, policy))
+    d = (drops(price_changes(price_history, chunk_width))
          .join(products.select("product_id"), "product_id", "left_semi"))
     best = first_per_key(d.withColumn("_neg", -F.col("discount")), ["product_id"],
                          ["_neg", "observed_at", "seq"])
@@ -111,7 +113,7 @@ def run_largest_drop_per_product(spark: SparkSession, tables_dir: str) -> DataFr
     return largest_drop_per_product(t.price_history, t.products)
 
 
-def price_drop_streaks(price_history: DataFrame, policy: SkewSplit = HOURLY) -> DataFrame:
+def price_drop_streaks(price_history: DataFrame, chunk_width: int = WEEK) -> DataFrame:
     """Longest run of consecutive falls per product; ties go to the earliest run.
 
     Runs are found without sending a product's whole history to one task:
@@ -119,17 +121,17 @@ def price_drop_streaks(price_history: DataFrame, policy: SkewSplit = HOURLY) ->
     carried forward to the drops that follow it, and runs are then plain
     groups of (product, start).
     """
-    changes = price_changes(price_history, policy).withColumn(
+    changes = price_changes(price_history, chunk_width).withColumn(
         "_drop", F.coalesce(F.col("old_price").isNotNull() & (F.col("price") < F.col("old_price")),
                             F.lit(False)))
     with_prev = scan_previous(changes, ["product_id"], ORDER, F.unix_micros("observed_at"),
-                              {"drop": F.col("_drop")}, out="_p", policy=policy)
+                              {"drop": F.col("_drop")}, out="_p", chunk_width=chunk_width)
     starts = with_prev.withColumn(
         "_start", F.col("_drop") & ~F.coalesce(F.col("_p.drop"), F.lit(False)))
     carried = scan_previous(starts, ["product_id"], ORDER, F.unix_micros("observed_at"),
                             {"observed_at": F.col("observed_at"), "seq": F.col("seq"),
                              "old_price": F.col("old_price")},
-                            out="_s", marker=F.col("_start"), inclusive=True, policy=policy)
+                            out="_s", marker=F.col("_start"), inclusive=True, chunk_width=chunk_width)
     runs = (carried.where(F.col("_drop"))
             .groupBy("product_id", F.col("_s.observed_at").alias("_start_at"),
                      F.col("_s.seq").alias("start_seq"))
@@ -167,10 +169,10 @@ def run_price_drop_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_price_drops(price_history: DataFrame, products: DataFrame, as_of,
-                       policy: SkewSplit = HOURLY) -> DataFrame:
+                       chunk_width: int = WEEK) -> DataFrame:
     """Every fall recorded in the day up to ``as_of``; the previous price may be older."""
     at = moment(as_of)
-    changes = price_changes(price_history.where(F.col("observed_at") <= at), policy)
+    changes = price_changes(price_history.where(F.col("observed_at") <= at), chunk_width)
     d = (drops(changes).where(F.col("observed_at") >= at - one_day())
          .join(products.select("product_id", "product_name"), "product_id"))
     return d.select("seq", "product_id", "product_name", "old_price",
@@ -263,8 +265,21 @@ SELECT DISTINCT seq, product_id, price, observed_at FROM price_history
 """
 
 
+def write_compacted_history(price_history: DataFrame, root: str) -> DataFrame:
+    """Write the compacted history as a new version at ``root`` and return the stored rows.
+
+    Each observation date gets few large files; a date with many rows is split.
+    """
+    store = HistoryStore(price_history.sparkSession, root)
+    rows = history_compaction(price_history)
+    store.append(rows.withColumn("observed_date", utc_day(F.col("observed_at"))).hint("rebalance", "observed_date"),
+                 "compacted")
+    stored = store.read_batch("compacted")
+    return rows if stored is None else stored.select(*rows.columns)
+
+
 def run_history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history_compaction(Tables(spark, tables_dir).price_history)
+    return write_compacted_history(Tables(spark, tables_dir).price_history, run_folder(spark, "compacted_history"))
 
 
 # -- daily statistics ----------------------------------------------------------

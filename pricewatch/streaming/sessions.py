@@ -40,6 +40,14 @@ _DIGITS = re.compile(r"[0-9]+")
 _MAX_LONG = 2 ** 63 - 1
 
 
+def _budget(payload: str) -> int | None:
+    """The digits of a budget as a number; None if it doesn't fit 64 bits, however long."""
+    digits = payload.lstrip("0") or "0"
+    if not _DIGITS.fullmatch(payload) or len(digits) > 19 or int(digits) > _MAX_LONG:
+        return None
+    return int(digits)
+
+
 def _button(payload: str) -> str:
     parts = payload.split("_")
     return parts[1] if len(parts) > 1 else ""
@@ -52,9 +60,8 @@ def advance(state: tuple | None, kind: str, payload: str | None, seq: int, ts) -
         return (step, find_seq, max_price, brand), None
     if kind == "message" and (payload == "/find" or payload.startswith("/find ")):
         return ("budget", seq, None, None), None
-    if step == "budget" and kind == "message" and _DIGITS.fullmatch(payload) \
-            and int(payload) <= _MAX_LONG:
-        return ("brand", find_seq, int(payload), None), None
+    if step == "budget" and kind == "message" and (budget := _budget(payload)) is not None:
+        return ("brand", find_seq, budget, None), None
     if step == "brand" and kind == "callback" and payload.startswith("brand_"):
         value = _button(payload)
         return ("vram", find_seq, max_price, "" if value == "any" else value), None
