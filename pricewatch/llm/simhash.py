@@ -215,10 +215,12 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
     Rows that are equal in every column count as one. A row without an id
-    cannot stand for a group and stays.
+    cannot stand for a group and stays. The removed ids are written down
+    first: a join that ends in a table can split the rows of a large group of
+    copies over many tasks.
     """
-    removed = (near_duplicates(docs, **options).where(F.col("doc_id") != F.col("component_id"))
-               .select("doc_id"))
+    removed = stored(near_duplicates(docs, **options).where(F.col("doc_id") != F.col("component_id"))
+                     .select("doc_id"), "removed-duplicates")
     return docs.join(removed, "doc_id", "left_anti").select(*docs.columns).distinct()
 
 
