@@ -5,7 +5,7 @@ list item, ...) is a line with its text and its number of tags. The ratio of
 text to tags is smoothed with a Gaussian over neighbouring lines; runs of
 lines that rise above a threshold are the content. Lines inside menus,
 headers, footers, sidebars, notices, adverts, forms and comments count as
-empty and end a run.
+empty and end a run, except within a marked article, which is one run.
 """
 
 from __future__ import annotations
@@ -52,6 +52,11 @@ class PageLines(HTMLParser):
             self.lines.append((text, max(1, self.tags), self.run, self.articles > 0))
         self.text, self.tags = [], 0
 
+    def _end_run(self, article: bool) -> None:
+        """End the line, and the run unless a left-out part merely interrupts an article."""
+        self.end_line()
+        self.run += article or not self.articles
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
@@ -64,8 +69,7 @@ class PageLines(HTMLParser):
         skipped = tag not in ("html", "body", "article", "main") and (tag in SKIPPED or bool(MARKED.search(marks)))
         article = tag in ("article", "main") and not self.skipping
         if skipped or article:
-            self.end_line()
-            self.run += 1
+            self._end_run(article)
         self.skipping += skipped
         self.articles += article
         self.open.append((tag, skipped, article))
@@ -96,8 +100,7 @@ class PageLines(HTMLParser):
     def _close(self, place: int) -> None:
         for _, skipped, article in self.open[place:]:
             if skipped or article:
-                self.end_line()
-                self.run += 1
+                self._end_run(article)
             self.skipping -= skipped
             self.articles -= article
         del self.open[place:]
@@ -120,7 +123,7 @@ def smoothed(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, one block a line; empty without any text.
+    """The article of a page, a blank line between its blocks; empty without any text.
 
     A run of lines counts as content when its smoothed ratio of text to tags
     reaches a share of the page's highest. It is taken whole, so short
@@ -137,7 +140,7 @@ def main_text(html: str | None) -> str:
         return ""
     ratio = smoothed(np.array([len(text) / tags for text, tags, _, _ in lines]))
     content = {run for (_, _, run, _), r in zip(lines, ratio) if r >= THRESHOLD * ratio.max()}
-    return "\n".join(text for text, _, run, _ in lines if run in content)
+    return "\n\n".join(text for text, _, run, _ in lines if run in content)
 
 
 def page_text(html: Column, spark: SparkSession) -> Column:
