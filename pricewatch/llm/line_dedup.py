@@ -1,9 +1,11 @@
 """Removing repeated passages by overlapping windows of three lines.
 
-Every three consecutive lines of a document are hashed. A window that occurs
-more than once anywhere keeps its first occurrence, by document id and then
-position; the lines under later occurrences are removed. A single common line
-between different neighbours therefore stays, a repeated passage goes whole.
+Paragraphs are often stored as one long line, so a text is laid out in short
+lines first: a line ends at a line break, at the end of a sentence or after 16
+words. Every three consecutive lines are hashed. A window that occurs more than
+once anywhere keeps its first occurrence, by document id and then position; the
+lines under later occurrences are removed. A single common line between
+different neighbours therefore stays, a repeated passage goes whole.
 """
 
 from __future__ import annotations
@@ -14,30 +16,34 @@ from pyspark.sql import functions as F
 from pricewatch.llm.common import plain_text, read_table, stored
 
 WINDOW_LINES = 3
+LINE_WORDS = 16
+_BLANKS = " \t\n\v\f\r"
+
+
+def _text_lines(text: Column) -> Column:
+    """The lines of a text, each with the white space before it; joined, they are the text."""
+    word_in_line = r"\S++(?<![.!?])[^\S\n]++(?=\S)"
+    return F.regexp_extract_all(text, F.lit(
+        rf"\s*+(?:{word_in_line}){{0,{LINE_WORDS - 1}}}+\S++(?:\s++\z)?+"), F.lit(0))
 
 
 def _windows(lines: Column, n: int) -> Column:
     """Place and 128-bit hash of every window of ``n`` lines."""
     def window(i: Column) -> Column:
-        parts = [F.element_at(lines, i + k)["line"] for k in range(1, n + 1)]
+        parts = [F.element_at(lines, i + k) for k in range(1, n + 1)]
         return F.struct(i.alias("place"), F.xxhash64(F.lit(0), *parts).alias("h1"),
                         F.xxhash64(F.lit(1), *parts).alias("h2"))
     return F.when(F.size(lines) >= n, F.transform(F.sequence(F.lit(0), F.size(lines) - n), window))
 
 
-def _text_lines(text: Column) -> Column:
-    """Lines that hold more than white space, with their place among all lines."""
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(F.trim(line).alias("line"), i.alias("at")))
-    return F.filter(lines, lambda x: x["line"] != "")
-
-
 def repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """Line ranges to remove: doc_id, first, last (places among the document's non-blank lines).
+    """Line ranges to remove: doc_id, first, last (places among the document's lines).
 
     Overlapping and touching windows of a document are merged into one range.
     """
     windows = stored(docs.where(F.col("doc_id").isNotNull())
-                     .select("doc_id", _text_lines(plain_text()).alias("lines"))
+                     .select("doc_id", F.transform(_text_lines(plain_text()), lambda line: F.trim(line, F.lit(_BLANKS)))
+                             .alias("lines"))
                      .select("doc_id", F.explode(_windows(F.col("lines"), window_lines)).alias("w"))
                      .select("doc_id", "w.*"), "line-windows")
     kept = (windows.groupBy("h1", "h2")
@@ -52,11 +58,24 @@ def repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFra
             .agg(F.min("place").alias("first"), (F.max("place") + window_lines - 1).alias("last")))
 
 
+def _without(lines: Column, gone: Column) -> Column:
+    """The text without ranges of its lines; what stood on different lines stays apart."""
+    def breaks(r: Column) -> Column:
+        inside = F.slice(lines, r["first"] + 1, r["last"] - r["first"] + 1)
+        return ((r["first"] > 0) & (r["last"] + 1 < F.size(lines)) & F.exists(inside, lambda x: F.contains(x, F.lit("\n")))
+                & ~F.contains(F.get(lines, r["last"] + 1), F.lit("\n")))
+    left = F.transform(lines, lambda line, i: F.when(
+        ~F.exists(gone, lambda r: (r["first"] <= i) & (i <= r["last"])), line)
+        .when(F.exists(gone, lambda r: (r["first"] == i) & breaks(r)), "\n").otherwise(""))
+    text = F.array_join(left, "")
+    return F.when(F.exists(gone, lambda r: r["first"] == 0), F.ltrim(text, F.lit(_BLANKS))).otherwise(text)
+
+
 def without_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     """Every document without its repeated passages: doc_id, text, n_lines, n_removed.
 
-    Lines are compared without surrounding blanks; blank lines count neither
-    as lines nor as parts of a window and stay. Documents of fewer lines than
+    Lines are compared without surrounding white space; blank lines don't
+    count and go with the passage they stand in. Documents of fewer lines than
     a window, without text or without an id come back unchanged (a null text
     as an empty one). Rows that repeat an id count as one document.
     """
@@ -64,17 +83,12 @@ def without_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
               .agg(F.collect_list(F.struct("first", "last")).alias("gone")))
     joined = (docs.select("doc_id", plain_text().alias("text")).join(ranges, "doc_id", "left")
               .select("doc_id", "text", "gone", _text_lines(F.col("text")).alias("lines")))
-    # The same ranges as places among all lines, blank ones included.
-    spans = F.transform("gone", lambda r: F.struct(
-        F.element_at("lines", r["first"] + 1)["at"].alias("a"), F.element_at("lines", r["last"] + 1)["at"].alias("b")))
-    stays = F.filter(F.split("text", "\n"), lambda line, i: (F.trim(line) == "") | ~F.exists(
-        "spans", lambda s: (s["a"] <= i) & (i <= s["b"])))
-    return (joined.select("doc_id", "text", "gone", F.size("lines").alias("n_lines"), spans.alias("spans"))
-            .select("doc_id",
-                    F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias("text"),
-                    "n_lines",
-                    F.when(F.col("gone").isNull(), 0).otherwise(F.aggregate(
-                        "gone", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)).alias("n_removed")))
+    return joined.select(
+        "doc_id",
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("lines"), F.col("gone"))).alias("text"),
+        F.size("lines").alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.aggregate(
+            "gone", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)).alias("n_removed"))
 
 
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

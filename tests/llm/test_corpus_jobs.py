@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricewatch.llm import (decontamination, html_text, line_dedup, mixing, personal_data, quality, sharding, simhash,
@@ -248,14 +249,24 @@ def test_word_encoder_equals_the_tokenizer():
 
 
 def test_repeated_passages_go_and_single_lines_stay(spark, docs, empty):
-    a, b, c, d, e = (prose(s, 12) for s in range(20, 25))
+    a, b, c, d, e = (prose(s, 12).replace(".", "") for s in range(20, 25))
     rows = [(1, f"{a}\n{b}\n{c}\n{d}"), (2, f"x\n{a}\n\n{b}\n{c}\n{d}\ny"), (3, f"{a}\n{e}\n{b}"), (4, f"{a}\n{b}"),
             (5, None), (6, f"{e}\n{e}\n{e}\n{e}\n{e}")]
     got = by_id(line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
     assert got[1]["text"] == rows[0][1] and got[3]["text"] == rows[2][1] and got[4]["text"] == rows[3][1]
-    assert got[2]["text"] == "x\n\ny" and got[2]["n_removed"] == 4
+    assert got[2]["text"] == "x\ny" and got[2]["n_removed"] == 4
     assert got[5]["text"] == "" and got[6]["text"] == e
+    # Passages within long lines: whole sentences, and one sentence of 60 words.
+    told = f"{a}. {b}! {c}."
+    endless = prose(30, 60).replace(".", "")
+    rows = [(1, f"One. {told} Two.\n{endless}"), (2, f"Three. {told} Four.\nFive."), (3, f"Six. {a}. {b}!\n{c}. Seven."),
+            (4, f"Eight.\n{endless}"), (5, f"{told}\nNine. {a}. {b}! Ten."), (6, " \n \t")]
+    got = by_id(line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [got[i]["text"] for i in range(1, 7)] == [
+        rows[0][1], "Three. Four.\nFive.", "Six.\n Seven.", "Eight.", f"Nine. {a}. {b}! Ten.", " \n \t"]
     assert line_dedup.without_repeated_lines(empty).count() == 0
+    lines = docs.select("text", F.array_join(line_dedup._text_lines(F.col("text")), "").alias("again"))
+    assert all(r["again"] == r["text"] for r in lines.where("trim(text) > ' '").collect() if r["text"].strip())
     assert set(by_id(line_dedup.without_repeated_lines(docs))) == {*range(len(TEXTS)), None}
 
 
@@ -313,11 +324,14 @@ PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>
 
 
 def test_main_text_of_pages(spark):
-    want = ("On mills\nFirst & longest paragraph of the article, with many words in it.\nShort.\n"
-            "One point of the list\nThe end of the article follows here é.")
+    want = ("On mills\n\nFirst & longest paragraph of the article, with many words in it.\n\nShort.\n\n"
+            "One point of the list\n\nThe end of the article follows here é.")
     assert html_text.main_text(PAGE) == want
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<!-- a --><nav>x</nav>")] == [""] * 4
     assert html_text.main_text("<div><p>Plain page with text</p>") == "Plain page with text"
+    long = " ".join(["word"] * 200)
+    cut = f"<article><p>{long}</p><div class='ad'>Buy</div><p>a</p><p>b</p><p>c</p><p>d</p><p>e</p><p>f</p><p>g</p></article>"
+    assert html_text.main_text(cut) == "\n\n".join([long, *"abcdefg"])
     assert html_text.main_text("<article>" * 2000 + "deep " * 5000) == ("deep " * 5000).strip()
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None)], "page_id bigint, url string, html string, text string")
     assert [r["n_chars"] for r in html_text.extract_pages(pages).orderBy("page_id").collect()] == [len(want), 0]
