@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,6 +193,21 @@ def catalogue_integrity_check(catalogue: DataFrame) -> DataFrame:
     return catalogue.sparkSession.range(1).select(F.explode(checks).alias("c")).select("c.*")
 
 
+def violating_rows(catalogue: DataFrame) -> DataFrame:
+    """The catalogue's rows that break a check, once per check, with its name."""
+    rows = catalogue.select(*PRODUCTS.fieldNames())
+
+    def repeated(column: str) -> DataFrame:
+        twice = (rows.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > 1))
+        return rows.join(twice, F.col(column).eqNullSafe(F.col("_key")), "left_semi")
+    blank = F.col("product_name").isNull() | F.col("product_name").rlike(rf"\A{WS}*\z")
+    partial = F.col("last_seen_at").isNull() != F.col("last_seq").isNull()
+    checks = {"duplicate_id": repeated("product_id"), "duplicate_link": repeated("link"),
+              "blank_name": rows.where(blank), "partial_mark": rows.where(partial)}
+    return reduce(DataFrame.union, [df.withColumn("check_name", F.lit(name)) for name, df in checks.items()])
+
+
 CATALOGUE_INTEGRITY_CHECK_SQL = r"""
 SELECT 'duplicate_id' AS check_name,
        coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM products GROUP BY product_id) WHERE n > 1), 0)::BIGINT AS violations

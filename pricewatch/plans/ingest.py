@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..sources.storage import BatchLog, CatalogueStore, HistoryStore, write_quarantine
+from ..sources.storage import BatchLog, CatalogueStore, HistoryStore, PageLog, write_quarantine
 from ..sources.tables import PRODUCTS, Tables
-from ..session import run_folder
+from ..session import checkpoint_root, run_folder
 from .catalogue import UPSERT_COLUMNS, latest_cards, publish_merged
 from .listings import REJECTS, VALID, card_status, distinct_listings, history_append
 from .pages import extract_listings
@@ -40,6 +41,10 @@ class Store:
     def batches(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/batches")
 
+    @property
+    def pages(self) -> PageLog:
+        return PageLog(self.spark, f"{self.root}/pages")
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -65,7 +70,10 @@ def ingest_cards(store: Store, cards: DataFrame, batch_id: str, keys: Sequence[s
     if store.batches.done(batch_id):
         done = store.history.read_batch(batch_id)
         return done if done is not None else _empty_like(cards, keys)
-    checked = card_status(cards)
+    # Quarantine, catalogue and history read the checked cards from the shared
+    # folder, so pages are parsed once.
+    checkpoint_root(store.spark)
+    checked = card_status(cards).checkpoint()
     write_quarantine(checked.where(F.col("status").isin(*REJECTS)), store.quarantine, batch_id)
     valid = checked.where(F.col("status").isin(*VALID))
 
@@ -110,10 +118,16 @@ def run_ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_ingest(store: Store, pages: DataFrame, batch_id: str,
                 initial_catalogue: DataFrame | None = None) -> DataFrame:
-    """Whole collector load from stored pages (cards keyed by url and position)."""
-    cards = extract_listings(pages)
-    return ingest_cards(store, cards, batch_id, ["url", "position"], ["observed_at", "position"],
-                        initial_catalogue)
+    """Whole collector load from stored pages (cards keyed by url and position).
+
+    Pages that an earlier batch loaded are left out before parsing, so the
+    same pages under a new batch id append nothing.
+    """
+    fresh = store.pages.unseen(pages, batch_id)
+    loaded = ingest_cards(store, extract_listings(fresh), batch_id, ["url", "position"],
+                          ["observed_at", "position"], initial_catalogue)
+    store.pages.record(fresh, batch_id)
+    return loaded
 
 
 def run_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +166,7 @@ def incremental_catalogue_replay(store: Store, products: DataFrame, listings: Da
     their link-derived id once, checked for collisions before any snapshot
     is written, so an id stays fixed from the day it is assigned. Days
     already published are skipped: a stopped replay resumes after the last
-    completed day.
+    completed day and keeps the ids published there.
     """
     from ..functions.search import is_relevant
     from ..functions.text import utc_day
@@ -174,11 +188,14 @@ def incremental_catalogue_replay(store: Store, products: DataFrame, listings: Da
 
     base = products.select("link", "product_id", "product_name", "last_seen_at", "last_seq")
     first_day = daily.groupBy("link").agg(F.min("day").alias("_from"))
+    out = f"{store.root}/daily"
+    known = base if last_done is None else spark.read.schema(PRODUCTS).parquet(f"{out}/day={last_done}")
+    known_ids = known.select("link", "product_id")
     ids = assign_new_ids(
         base.select("link", "product_id", F.lit(True).alias("_base"))
         .unionByName(first_day.join(base.select("link"), "link", "left_anti")
-                     .select("link", F.lit(None).cast("bigint").alias("product_id"),
-                             F.lit(False).alias("_base"))))
+                     .join(known_ids, "link", "left")
+                     .select("link", "product_id", F.lit(False).alias("_base"))))
     lo = days.agg(F.min("day")).scalar()
     hi = days.agg(F.max("day")).scalar()
     spans = (ids.join(first_day, "link", "left")
@@ -204,10 +221,10 @@ def incremental_catalogue_replay(store: Store, products: DataFrame, listings: Da
         # Earlier days are published already; their cards still count above.
         snapshots = snapshots.where(F.col("day") > last_done)
 
-    out = f"{store.root}/daily"
     (snapshots.select(*PRODUCTS.fieldNames(), "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
-    written = [r.day for r in spark.read.parquet(out).select("day").distinct().collect()]
+    stored = spark.read.schema(T.StructType(PRODUCTS.fields + [T.StructField("day", T.IntegerType())]))
+    written = [r.day for r in stored.parquet(out).select("day").distinct().collect()]
     new_days = sorted(d for d in written if last_done is None or d > last_done)
     if new_days:
         entries = [(d, f"{out}/day={d}", _now()) for d in new_days]

@@ -89,16 +89,16 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(path)
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The published snapshot of ``version`` (default: the latest)."""
+    def read(self, version: int | None = None, before: int | None = None) -> DataFrame | None:
+        """The published snapshot of ``version``, or the latest (below version ``before``)."""
         m = self._manifest()
         if m is None:
             return None
-        if version is None:
-            row = m.orderBy(F.desc("version"), F.desc("published_at")).select("path").first()
-        else:
-            row = (m.where(F.col("version") == version).orderBy(F.desc("published_at"))
-                   .select("path").first())
+        if version is not None:
+            m = m.where(F.col("version") == version)
+        if before is not None:
+            m = m.where(F.col("version") < before)
+        row = m.orderBy(F.desc("version"), F.desc("published_at")).select("path").first()
         return None if row is None else self.read_path(row[0])
 
     def check(self, snapshot: DataFrame, baseline: DataFrame | None = None) -> None:
@@ -138,10 +138,9 @@ class CatalogueStore(VersionedTable):
     """Versioned catalogue snapshots; a snapshot failing its checks is refused.
 
     A snapshot is checked against the catalogue it was built from (its
-    ``baseline``): it may not have more violations of any check than that
-    catalogue, so a clean catalogue only ever yields clean snapshots and a
-    job never makes a catalogue worse. Without a baseline every violation
-    refuses the snapshot.
+    ``baseline``): only rows that broke the same check there, with equal
+    values, may break it again. Without a baseline every violation refuses
+    the snapshot.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -155,24 +154,17 @@ class CatalogueError(RuntimeError):
     """A catalogue snapshot breaks one of its promises."""
 
 
-def catalogue_violations(catalogue: DataFrame) -> DataFrame:
-    """One row per check with the number of offending rows (zero passes)."""
-    from ..plans.catalogue import catalogue_integrity_check
-    return catalogue_integrity_check(catalogue)
-
-
 def check_catalogue(catalogue: DataFrame, baseline: DataFrame | None = None) -> None:
     """Refuse a snapshot with duplicate ids or links, blank names or half marks.
 
-    With a ``baseline`` catalogue, only violations beyond its own count.
+    Rows that already broke the same check in ``baseline``, with equal values,
+    are let through; repairing other rows never makes up for a new violation.
     """
-    allowed = {}
+    from ..plans.catalogue import violating_rows
+    found = violating_rows(catalogue)
     if baseline is not None:
-        allowed = {r["check_name"]: r["violations"]
-                   for r in catalogue_violations(baseline).collect()}
-    bad = {r["check_name"]: r["violations"]
-           for r in catalogue_violations(catalogue).collect()
-           if r["violations"] > allowed.get(r["check_name"], 0)}
+        found = found.subtract(violating_rows(baseline))
+    bad = {r["check_name"]: r["count"] for r in found.groupBy("check_name").count().collect()}
     if bad:
         raise CatalogueError(f"catalogue snapshot fails its checks: {bad}")
 
@@ -201,6 +193,29 @@ class HistoryStore:
         return rows.where(F.col("batch_id") == batch_id).drop("observed_date", "batch_id")
 
 
+class PageLog:
+    """Urls of loaded pages, by the batch that loaded them."""
+
+    SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("batch_id", T.StringType())])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def unseen(self, pages: DataFrame, batch_id: str) -> DataFrame:
+        """The pages that no other batch has loaded."""
+        log = _read_if_exists(self.spark, self.root, "parquet", self.SCHEMA)
+        if log is None:
+            return pages
+        known = log.where(F.col("batch_id") != batch_id).select("url").distinct()
+        return pages.join(known, "url", "left_anti").select(*pages.columns)
+
+    def record(self, pages: DataFrame, batch_id: str) -> None:
+        (pages.select("url").distinct().withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.root))
+
+
 class BatchLog:
     """Finished batch ids; a batch found here is not run again."""
 

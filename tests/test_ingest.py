@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.plans import catalogue, ingest, listings
 from pricewatch.plans.ingest import Store
 from pricewatch.session import checkpoint_root
+from pricewatch.sources import storage
 from pricewatch.sources.tables import LISTINGS, PRODUCTS, Tables
 
 UTC = dt.timezone.utc
@@ -133,3 +135,17 @@ def test_page_ingest_appends_valid_priced_cards_once(spark, sf0001):
     second = ingest.page_ingest(s, t.listing_pages, "p1", t.products)
     assert second.count() == len(got)
     assert s.history.read().count() == len(got)
+    # So does a new batch with the same pages.
+    assert ingest.page_ingest(s, t.listing_pages, "p2", t.products).count() == 0
+    assert s.history.read().count() == len(got)
+
+
+def test_a_repaired_row_does_not_hide_a_new_violation(spark):
+    old = spark.createDataFrame([(1, "a", "l1", T0, None), (2, "b", "l2", T0, None)], PRODUCTS)
+    storage.check_catalogue(old, old)
+    swapped = spark.createDataFrame([(1, "a", "l1", T0, 1), (2, "b", "l2", T0, None), (3, " ", "l3", T0, 4),
+                                     (4, "d", "l4", None, 7)], PRODUCTS)
+    with pytest.raises(storage.CatalogueError, match="'partial_mark': 1"):
+        storage.check_catalogue(swapped, old)
+    with pytest.raises(storage.CatalogueError):
+        storage.check_catalogue(old)

@@ -23,3 +23,23 @@ def test_replay_equals_single_upsert_and_resumes(spark, odd):
     cols = list(catalogue.UPSERT_COLUMNS)
     assert sorted(map(tuple, resumed.select(*cols).collect())) == \
         sorted(map(tuple, once.select(*cols).collect()))
+
+
+def test_replay_keeps_published_ids_and_survives_days_without_cards(spark, odd):
+    t = Tables(spark, odd)
+    store = Store(spark, f"{checkpoint_root(spark)}/replay-{uuid.uuid4().hex}")
+    nothing = ingest.incremental_catalogue_replay(store, t.products, t.listings.limit(0))
+    assert nothing.count() == t.products.count()
+    cutoff = t.listings.agg(F.expr("percentile_approx(unix_micros(observed_at), 0.5)")).first()[0]
+    first_half = t.listings.where(F.unix_micros("observed_at") < cutoff)
+    ingest.incremental_catalogue_replay(store, t.products, first_half)
+    # Give the published new links other ids than their links would draw.
+    last = max(int(r["path"].rsplit("=")[-1]) for r in spark.read.json(f"{store.root}/daily/_manifest").collect())
+    day = f"{store.root}/daily/day={last}"
+    rows = spark.read.parquet(day).join(t.products.select("link", F.lit(1).alias("old")), "link", "left")
+    moved = rows.withColumn("product_id", F.when(F.col("old").isNull(), -F.col("product_id"))
+                            .otherwise(F.col("product_id"))).drop("old").checkpoint()
+    moved.write.mode("overwrite").parquet(day)
+    resumed = ingest.incremental_catalogue_replay(store, t.products, t.listings)
+    assert moved.where("product_id < 0").count() > 0
+    assert moved.join(resumed, ["link", "product_id"], "left_anti").count() == 0
