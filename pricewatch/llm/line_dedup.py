@@ -28,11 +28,14 @@ def _text_lines(text: Column) -> Column:
 
 
 def _windows(lines: Column, n: int) -> Column:
-    """Place and 128-bit hash of every window of ``n`` lines."""
+    """Place and hash of every window of ``n`` lines.
+
+    The hash has 80 bits: in 10^12 windows, about one pair agrees by chance.
+    """
     def window(i: Column) -> Column:
         parts = [F.element_at(lines, i + k) for k in range(1, n + 1)]
         return F.struct(i.alias("place"), F.xxhash64(F.lit(0), *parts).alias("h1"),
-                        F.xxhash64(F.lit(1), *parts).alias("h2"))
+                        F.shiftright(F.xxhash64(F.lit(1), *parts), 48).cast("smallint").alias("h2"))
     return F.when(F.size(lines) >= n, F.transform(F.sequence(F.lit(0), F.size(lines) - n), window))
 
 
