@@ -36,8 +36,32 @@ def like_pattern(text: Column) -> Column:
 
 
 def title_matches(product_name: Column, text: Column) -> Column:
-    """Case-insensitive substring match of a filter text (empty matches all)."""
-    return F.ilike(product_name, like_pattern(text))
+    """Case-insensitive substring match of a filter text (empty matches all).
+
+    Only texts with wildcards need a pattern.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return (F.when(text.rlike("[%_]"), F.ilike(product_name, like_pattern(text)))
+            .otherwise(F.contains(F.lower(product_name), F.lower(text))))
+
+
+PIECE_CHARS = 3
+
+
+def title_pieces(product_name: Column) -> Column:
+    """Every run of three characters in a title, in lower case, once each."""
+    return F.array_distinct(F.regexp_extract_all(
+        F.lower(product_name), F.lit(f"(?s)(?=(.{{{PIECE_CHARS}}}))"), F.lit(1)))
+
+
+def filter_piece(text: Column) -> Column:
+    """Three characters that every title matching a filter text holds.
+
+    Null where no three characters of the text stand together without a wildcard.
+    """
+    runs = F.transform(F.split(F.lower(text), "[%_]"), lambda r: F.struct(F.char_length(r).alias("n"), r.alias("run")))
+    longest = F.array_max(runs)
+    return F.when(longest["n"] >= PIECE_CHARS, F.substring(longest["run"], 1, PIECE_CHARS))
 
 
 def title_matches_literal(product_name: Column, text: str | None) -> Column | None:

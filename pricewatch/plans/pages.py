@@ -4,23 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.html_cards import page_cards
 from ..sources.tables import Tables
 from ..session import run_folder
 
-EXTRACTED_COLUMNS = ("url", "position", "search_term", "observed_at", "product_name", "link",
-                     "price_text")
+EXTRACTED = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("search_term", T.StringType()),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("link", T.StringType()),
+    T.StructField("price_text", T.StringType()),
+])
+EXTRACTED_COLUMNS = tuple(EXTRACTED.fieldNames())
 
 
-def extract_listings(pages: DataFrame) -> DataFrame:
+def extract_listings(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per named card per distinct page.
 
     Pages stored twice are parsed twice but give identical rows, which are
     collapsed on (url, position) after parsing, so only card rows, not page
-    bodies, are shuffled for it.
+    bodies, are shuffled for it. ``partitions`` is that of ``page_cards``.
     """
-    cards = page_cards(pages).select("search_term", "url", "observed_at",
+    cards = page_cards(pages, partitions=partitions).select("search_term", "url", "observed_at",
                                      F.explode("cards").alias("c"))
     named = cards.where(F.col("c.has_name")).select(
         "url", F.col("c.position").alias("position"), "search_term", "observed_at",
@@ -36,9 +45,9 @@ def run_extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def cards_per_term(pages: DataFrame) -> DataFrame:
+def cards_per_term(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Pages, cards, named cards and priced cards found per search term."""
-    per_page = page_cards(pages).select(
+    per_page = page_cards(pages, partitions=partitions).select(
         "search_term", "url",
         F.size("cards").alias("cards"),
         F.size(F.filter("cards", lambda c: c["has_name"])).alias("named"),

@@ -57,18 +57,20 @@ def _clean(parts: list[str]) -> str:
 
 
 class _CardParser(HTMLParser):
-    """Collects complete cards with their title link, href and price text."""
+    """Collects complete cards with their title link, href and price text.
+
+    Cards may hold cards, and a title or price block may hold the other: each
+    open element knows the card and the text that end with it.
+    """
 
     def __init__(self, classes: tuple[str, str, str]):
         super().__init__(convert_charrefs=True)
         self.card_class, self.name_class, self.price_class = classes
-        self.stack: list[str] = []
+        self.stack: list[tuple[str, dict | None, list[str] | None]] = []
         self.cards: list[dict] = []
-        self.card: dict | None = None
-        self.card_depth = 0
+        self.open_cards: list[dict] = []
+        self.texts: list[list[str]] = []
         self.count = 0
-        self.capture: list[str] | None = None
-        self.capture_depth = 0
 
     @staticmethod
     def _classes(attrs) -> list[str]:
@@ -80,27 +82,23 @@ class _CardParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in VOID_ELEMENTS:
             return
-        self.stack.append(tag)
-        depth = len(self.stack)
         classes = self._classes(attrs)
-        if self.card is None:
-            if self.card_class in classes:
-                self.count += 1
-                self.card = {"position": self.count, "name": None, "href": None,
-                             "price": None, "has_name": False, "has_price": False}
-                self.card_depth = depth
-            return
-        if self.capture is not None:
-            return
-        if tag == "a" and self.name_class in classes and not self.card["has_name"]:
-            self.card["has_name"] = True
-            self.card["href"] = dict(attrs).get("href")
-            self.capture, self.capture_depth = [], depth
-            self.card["name"] = self.capture
-        elif tag == "div" and self.price_class in classes and not self.card["has_price"]:
-            self.card["has_price"] = True
-            self.capture, self.capture_depth = [], depth
-            self.card["price"] = self.capture
+        part = ("name" if tag == "a" and self.name_class in classes
+                else "price" if tag == "div" and self.price_class in classes else None)
+        waiting = [c for c in self.open_cards if c[part] is None] if part else []
+        text = [] if waiting else None
+        for c in waiting:
+            c[part] = text
+            if part == "name":
+                c["href"] = dict(attrs).get("href")
+        if waiting:
+            self.texts.append(text)
+        card = None
+        if self.card_class in classes:
+            self.count += 1
+            card = {"position": self.count, "name": None, "href": None, "price": None}
+            self.open_cards.append(card)
+        self.stack.append((tag, card, text))
 
     def handle_startendtag(self, tag, attrs):
         if tag not in VOID_ELEMENTS:
@@ -108,23 +106,21 @@ class _CardParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag in VOID_ELEMENTS or tag not in self.stack:
+        if tag in VOID_ELEMENTS or all(t != tag for t, _, _ in self.stack):
             return
         # Close up to the matching open element, as browsers do for unclosed children.
-        while self.stack:
-            depth = len(self.stack)
-            top = self.stack.pop()
-            if self.capture is not None and depth == self.capture_depth:
-                self.capture = None
-            if self.card is not None and depth == self.card_depth:
-                self.cards.append(self.card)
-                self.card = None
+        while True:
+            top, card, text = self.stack.pop()
+            if text is not None:
+                self.texts.pop()
+            if card is not None:
+                self.cards.append(self.open_cards.pop())
             if top == tag:
                 break
 
     def handle_data(self, data):
-        if self.capture is not None:
-            self.capture.append(data)
+        for text in self.texts:
+            text.append(data)
 
 
 def parse_cards(html: str | None, base_url: str | None,
@@ -135,30 +131,28 @@ def parse_cards(html: str | None, base_url: str | None,
     parser = _CardParser(classes)
     parser.feed(html)
     out = []
-    for c in parser.cards:
+    for c in sorted(parser.cards, key=lambda c: c["position"]):
         href = c["href"]
         link = urljoin(base_url or "", href) if href is not None else None
         out.append({
             "position": c["position"],
-            "product_name": _clean(c["name"]) if c["has_name"] else None,
+            "product_name": None if c["name"] is None else _clean(c["name"]),
             "link": link,
-            "price_text": _clean(c["price"]) if c["has_price"] else None,
-            "has_name": c["has_name"],
-            "has_price": c["has_price"],
+            "price_text": None if c["price"] is None else _clean(c["price"]),
+            "has_name": c["name"] is not None,
+            "has_price": c["price"] is not None,
         })
     return out
 
 
 def page_cards(pages: DataFrame, classes: tuple[str, str, str] = (CARD_CLASS, NAME_CLASS,
                                                                   PRICE_CLASS),
-               spread: bool = True) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """One row per stored page with the list of its complete cards.
 
-    Pages are parsed where they are read, so page bodies are not shuffled.
-    Only with ``spread`` and a scan that yields fewer partitions than the
-    cluster has cores (a few large files) are the pages first
-    hash-partitioned by url over all cores, so parsing still runs in
-    parallel.
+    Pages are parsed where they are read, so page bodies are not shuffled. For
+    a few large files that the scan cannot split, ``partitions`` deals the
+    pages out over that many tasks first.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,8 +163,6 @@ def page_cards(pages: DataFrame, classes: tuple[str, str, str] = (CARD_CLASS, NA
 
     ship_package(pages.sparkSession)
     rows = pages.select("search_term", "url", "observed_at", "html")
-    if spread and not pages.isStreaming:
-        cores = pages.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < cores:
-            rows = rows.repartition(cores, "url")
+    if partitions:
+        rows = rows.repartition(partitions, "url")
     return rows.mapInPandas(extract, PAGE_CARDS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..plans.catalogue import UPSERT_COLUMNS
 from ..plans.ingest import Store, ingest_listings
-from ..plans.pages import EXTRACTED_COLUMNS
+from ..plans.pages import EXTRACTED, EXTRACTED_COLUMNS
 from ..sources.html_cards import page_cards
 from ..sources.tables import Tables
 from ..session import run_folder
@@ -78,4 +78,4 @@ def run_stream_extract_listings(spark: SparkSession, tables_dir: str) -> DataFra
     root = run_folder(spark, "stream_extract_listings")
     run_available(start_extract_listings(table_stream(spark, tables_dir, "listing_pages"),
                                          f"{root}/cards", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/cards")
+    return spark.read.schema(EXTRACTED).parquet(f"{root}/cards")

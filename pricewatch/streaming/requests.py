@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..plans.search import answer_requests, search_offers, validate_requests
 from ..sources.storage import write_quarantine
@@ -46,8 +47,20 @@ def start_request_answers(requests: DataFrame, offers: DataFrame, out_root: str,
     return writer.start()
 
 
-ANSWER_COLUMNS = ("request_id", "rank", "product_id", "product_name", "price", "link",
-                  "price_label")
+ANSWERS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("rank", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("price", T.LongType()),
+    T.StructField("link", T.StringType()),
+    T.StructField("price_label", T.StringType()),
+])
+
+
+def read_answers(spark: SparkSession, out_root: str) -> DataFrame:
+    """All answers written so far; empty when no request found an offer."""
+    return spark.read.schema(ANSWERS).parquet(f"{out_root}/answers").drop("batch_id")
 
 
 def run_stream_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,4 +69,4 @@ def run_stream_request_answers(spark: SparkSession, tables_dir: str) -> DataFram
     run_available(start_request_answers(table_stream(spark, tables_dir, "search_requests"),
                                         search_offers(t.products, t.price_history), root,
                                         f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/answers").select(*ANSWER_COLUMNS)
+    return read_answers(spark, root)

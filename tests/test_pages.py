@@ -60,6 +60,26 @@ def test_nested_markup_and_entities():
     assert cards[0]["price_text"] == "99 ₽89 ₽"
 
 
+def test_card_inside_a_card():
+    page = ('<div class="catalog-product"><div class="catalog-product">'
+            '<a class="catalog-product__name" href="/1">inner</a></div>'
+            '<a class="catalog-product__name" href="/2">outer</a>'
+            '<div class="product-buy__price">5 ₽</div></div>')
+    outer, inner = parse_cards(page, BASE)
+    assert (outer["position"], inner["position"]) == (1, 2)
+    # The first title inside the outer card is the inner card's.
+    assert outer["product_name"] == inner["product_name"] == "inner"
+    assert (outer["price_text"], inner["price_text"]) == ("5 ₽", None)
+
+
+def test_title_inside_the_price_and_price_inside_the_title():
+    title, price = '<a class="catalog-product__name" href="/1">MSI {}</a>', '<div class="product-buy__price">9 ₽ {}</div>'
+    page = "".join(f'<div class="catalog-product">{x}</div>' for x in (
+        price.format(title.format("")), title.format(price.format(""))))
+    assert [(c["product_name"], c["price_text"]) for c in parse_cards(page, BASE)] == [
+        ("MSI", "9 ₽ MSI"), ("MSI 9 ₽", "9 ₽")]
+
+
 def _render(rows) -> str:
     body = "".join(
         f'<div class="catalog-product"><a class="catalog-product__name" href="{html_lib.escape(link)}">'

@@ -117,6 +117,29 @@ def test_price_drops_stream_repairs_late_rows(spark, odd):
     assert rows(got) == rows(want)
 
 
+def test_price_drops_in_time_order_read_no_history(spark, odd, monkeypatch):
+    t = Tables(spark, odd)
+    out = folder(spark, "ordered")
+    history = t.price_history.dropDuplicates(["seq"])
+    history.repartitionByRange(3, "observed_at").write.parquet(out)
+    root = folder(spark, "drops")
+
+    def refuse(self):
+        raise AssertionError("the stored history was read")
+
+    monkeypatch.setattr(s_prices.HistoryStore, "read", refuse)
+
+    def start(source):
+        stream = file_stream(spark, source, SCHEMAS["price_history"], max_files_per_trigger=1)
+        return s_prices.start_price_drops(stream, t.products, root, f"{root}/cp")
+
+    two_runs(spark, sorted(glob.glob(f"{out}/part-*.parquet")), start)
+    got = VersionedTable(spark, f"{root}/drops", s_prices.DROPS).read()
+    want = (common.drops(common.price_changes(history))
+            .join(t.products.select("product_id"), "product_id", "left_semi"))
+    assert rows(got.select("seq", "old_price", "discount")) == rows(want.select("seq", "old_price", "discount"))
+
+
 def test_ingest_stream(spark, odd):
     t = Tables(spark, odd)
     files = split_files(spark, t.listings, 3, "seq")
@@ -168,3 +191,43 @@ def test_extract_and_answer_streams(spark, sf0001):
     assert rows(got) == rows(pages.extract_listings(t.listing_pages))
     answers = s_requests.run_stream_request_answers(spark, sf0001)
     assert rows(answers) == rows(search.batch_search(t.search_requests, t.products, t.price_history))
+
+
+def test_extract_stream_resumes(spark, odd):
+    t = Tables(spark, odd)
+    files = split_files(spark, t.listing_pages, 4, "url")
+    root = folder(spark, "extract")
+
+    def start(source):
+        stream = file_stream(spark, source, SCHEMAS["listing_pages"], max_files_per_trigger=1)
+        return s_ingest.start_extract_listings(stream, f"{root}/cards", f"{root}/cp")
+
+    two_runs(spark, files, start)
+    got = spark.read.schema(pages.EXTRACTED).parquet(f"{root}/cards")
+    assert rows(got) == rows(pages.extract_listings(t.listing_pages).select(*pages.EXTRACTED_COLUMNS))
+
+
+def test_answer_stream_resumes(spark, odd):
+    t = Tables(spark, odd)
+    files = split_files(spark, t.search_requests, 4, "request_id")
+    root = folder(spark, "answers")
+    offers = search.search_offers(t.products, t.price_history)
+
+    def start(source):
+        stream = file_stream(spark, source, SCHEMAS["search_requests"], max_files_per_trigger=1)
+        return s_requests.start_request_answers(stream, offers, root, f"{root}/cp")
+
+    two_runs(spark, files, start)
+    want = search.batch_search(t.search_requests.dropDuplicates(["request_id"]), t.products, t.price_history)
+    assert rows(s_requests.read_answers(spark, root)) == rows(want)
+
+
+def test_streams_without_results_are_empty(spark, odd):
+    t = Tables(spark, odd)
+    root = folder(spark, "none")
+    source = folder(spark, "source")
+    t.search_requests.withColumn("budget_text", F.lit("0")).write.parquet(source)
+    stream = file_stream(spark, source, SCHEMAS["search_requests"])
+    offers = search.search_offers(t.products, t.price_history).where("price > 0")
+    run_available(s_requests.start_request_answers(stream, offers, root, f"{root}/cp"))
+    assert s_requests.read_answers(spark, root).count() == 0
