@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..operators.latest import last_per_key
 from ..sources.storage import BatchLog, CatalogueStore, HistoryStore, PageLog, write_quarantine
 from ..sources.tables import PRODUCTS, Tables
 from ..session import checkpoint_root, run_folder
-from .catalogue import UPSERT_COLUMNS, latest_cards, publish_merged
+from .catalogue import UPSERT_COLUMNS, _newer, assign_new_ids, latest_cards, publish_merged
 from .listings import REJECTS, VALID, card_status, distinct_listings, history_append
 from .pages import extract_listings
 
@@ -153,88 +153,87 @@ def run_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_history(store, Tables(spark, tables_dir).listings, "listings")
 
 
-def incremental_catalogue_replay(store: Store, products: DataFrame, listings: DataFrame) -> DataFrame:
+DAY_US = 86_400_000_000
+REPLAY_DAYS = 30
+
+
+def incremental_catalogue_replay(store: Store, products: DataFrame, listings: DataFrame,
+                                 block_days: int = REPLAY_DAYS) -> DataFrame:
     """Apply the cards day by day (UTC days, oldest first) to the starting catalogue.
 
     Returns the catalogue after the last day and leaves one published
     snapshot per day with valid cards under the store (``daily/day=N``, N
-    days since 1970-01-01). All snapshots come from one plan rather than a
-    loop of merges: each link's latest card of each day is found in one
-    grouped pass, every link is laid out over the days from its first
-    appearance, and a running "last card so far" per link (at most one row
-    per day, so no hot link) gives its state on each day. New links get
-    their link-derived id once, checked for collisions before any snapshot
-    is written, so an id stays fixed from the day it is assigned. Days
-    already published are skipped: a stopped replay resumes after the last
-    completed day and keeps the ids published there.
+    days since 1970-01-01). Days are worked out, checked and published in
+    blocks of ``block_days``, each from the snapshot before it. A stopped
+    replay resumes after the last published day; links keep the ids published
+    there, and cards of earlier days that came in since still count.
     """
     from ..functions.search import is_relevant
-    from ..functions.text import utc_day
     from ..sources.storage import MANIFEST, _now, _read_if_exists, check_catalogue
-    from .catalogue import _newer, assign_new_ids
     spark = listings.sparkSession
-    manifest_path = f"{store.root}/daily/_manifest"
-    published = _read_if_exists(spark, manifest_path, "json", MANIFEST)
-    last_done = None if published is None else published.agg(F.max("version")).first()[0]
-
-    day = F.datediff(utc_day(F.col("observed_at")), F.lit("1970-01-01"))
-    cards = (distinct_listings(listings)
-             .where(is_relevant(F.col("search_term"), F.col("product_name"), F.col("link")))
-             .select(day.alias("day"), "link", "product_name", "observed_at", "seq"))
-    daily = (cards.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("day", "link").orderBy(F.desc("observed_at"), F.desc("seq"))))
-        .where(F.col("_rn") == 1).drop("_rn"))
+    out = f"{store.root}/daily"
+    manifest = _read_if_exists(spark, f"{out}/_manifest", "json", MANIFEST)
+    done = None if manifest is None else manifest.agg(F.max("version")).first()[0]
+
+    def snapshot(day: int | None) -> DataFrame:
+        if day is None:
+            return products.select(*PRODUCTS.fieldNames())
+        return spark.read.schema(PRODUCTS).parquet(f"{out}/day={day}")
+
+    relevant = listings.where(is_relevant(F.col("search_term"), F.col("product_name"), F.col("link")))
+    day = F.floor(F.unix_micros("observed_at") / F.lit(DAY_US)).cast("int")
+    first, last = relevant.agg(F.min(day), F.max(day)).first()
+    if last is None:
+        return snapshot(done)
+    applied = None
+    for start in range(first if done is None else done + 1, last + 1, block_days):
+        stop = start + block_days
+        block = relevant.where(F.col("observed_at") < F.timestamp_micros(F.lit(stop * DAY_US)))
+        if applied is not None:
+            block = block.where(F.col("observed_at") >= F.timestamp_micros(F.lit(applied * DAY_US)))
+        cards = (distinct_listings(block)
+                 .select(F.greatest(day, F.lit(start - 1)).alias("day"), "link", "product_name", "observed_at", "seq"))
+        applied = stop
+        days = [r["day"] for r in cards.where(F.col("day") >= start).select("day").distinct().collect()]
+        if not days:
+            continue
+        (_daily_snapshots(snapshot(done), cards).where(F.col("day") >= start)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+        done = max(days)
+        check_catalogue(snapshot(done), products)
+        entries = [(d, f"{out}/day={d}", _now()) for d in sorted(days)]
+        spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").json(f"{out}/_manifest")
+    return snapshot(done)
+
+
+def _daily_snapshots(base: DataFrame, cards: DataFrame) -> DataFrame:
+    """The catalogue after each day of ``cards``, with the day, starting from ``base``.
+
+    One plan instead of a merge per day: every link is laid out over the days
+    from its first appearance, and its last card so far (at most one row per
+    day, so no hot link) gives its state on each day.
+    """
+    daily = last_per_key(cards, ["day", "link"], ["observed_at", "seq"])
     days = daily.select("day").distinct()
-
-    base = products.select("link", "product_id", "product_name", "last_seen_at", "last_seq")
     first_day = daily.groupBy("link").agg(F.min("day").alias("_from"))
-    out = f"{store.root}/daily"
-    known = base if last_done is None else spark.read.schema(PRODUCTS).parquet(f"{out}/day={last_done}")
-    known_ids = known.select("link", "product_id")
-    ids = assign_new_ids(
-        base.select("link", "product_id", F.lit(True).alias("_base"))
-        .unionByName(first_day.join(base.select("link"), "link", "left_anti")
-                     .join(known_ids, "link", "left")
-                     .select("link", "product_id", F.lit(False).alias("_base"))))
-    lo = days.agg(F.min("day")).scalar()
-    hi = days.agg(F.max("day")).scalar()
-    spans = (ids.join(first_day, "link", "left")
-             .withColumn("_from", F.when(F.col("_base"), lo).otherwise(F.col("_from")))
-             .where(F.col("_from").isNotNull()))
-    grid = (spans.select("link", "product_id", F.explode(F.sequence("_from", hi)).alias("day"))
-            .join(F.broadcast(days), "day", "left_semi"))
-
+    new_links = (first_day.join(base.select("link"), "link", "left_anti")
+                 .select("link", F.lit(None).cast("bigint").alias("product_id")))
+    ids = assign_new_ids(base.select("link", "product_id").unionByName(new_links))
+    # Links of the starting catalogue are there from the first day on.
+    starts = first_day.join(base.select("link"), "link", "left_anti")
+    grid = (ids.join(starts, "link", "left").join(F.broadcast(days), F.col("_from").isNull() | (F.col("day") >= F.col("_from")))
+            .drop("_from"))
     card = F.struct(F.col("product_name").alias("name"), "observed_at", "seq")
-    w = (Window.partitionBy("link", "product_id").orderBy("day")
-         .rowsBetween(Window.unboundedPreceding, 0))
+    so_far = Window.partitionBy("link", "product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     states = (grid.join(daily.select("day", "link", card.alias("_card")), ["day", "link"], "left")
-              .withColumn("_seen", F.last("_card", ignorenulls=True).over(w))
+              .withColumn("_seen", F.last("_card", ignorenulls=True).over(so_far))
               .join(base, ["link", "product_id"], "left"))
     take = F.col("_seen").isNotNull() & _newer(F.col("_seen.observed_at"), F.col("_seen.seq"),
                                                F.col("last_seen_at"), F.col("last_seq"))
-    snapshots = states.select(
-        "day", "link", "product_id",
-        F.when(take, F.col("_seen.name")).otherwise(F.col("product_name")).alias("product_name"),
+    return states.select(
+        "product_id", F.when(take, F.col("_seen.name")).otherwise(F.col("product_name")).alias("product_name"), "link",
         F.when(take, F.col("_seen.observed_at")).otherwise(F.col("last_seen_at")).alias("last_seen_at"),
-        F.when(take, F.col("_seen.seq")).otherwise(F.col("last_seq")).alias("last_seq"))
-    if last_done is not None:
-        # Earlier days are published already; their cards still count above.
-        snapshots = snapshots.where(F.col("day") > last_done)
-
-    (snapshots.select(*PRODUCTS.fieldNames(), "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
-    stored = spark.read.schema(T.StructType(PRODUCTS.fields + [T.StructField("day", T.IntegerType())]))
-    written = [r.day for r in stored.parquet(out).select("day").distinct().collect()]
-    new_days = sorted(d for d in written if last_done is None or d > last_done)
-    if new_days:
-        entries = [(d, f"{out}/day={d}", _now()) for d in new_days]
-        spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").json(manifest_path)
-    final_day = max(written) if written else None
-    if final_day is None:
-        return base.select(*PRODUCTS.fieldNames())
-    final = spark.read.schema(PRODUCTS).parquet(f"{out}/day={final_day}")
-    check_catalogue(final, products)
-    return final
+        F.when(take, F.col("_seen.seq")).otherwise(F.col("last_seq")).alias("last_seq"), "day")
 
 
 def run_incremental_catalogue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

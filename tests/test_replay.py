@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.plans import catalogue, ingest
@@ -43,3 +44,27 @@ def test_replay_keeps_published_ids_and_survives_days_without_cards(spark, odd):
     resumed = ingest.incremental_catalogue_replay(store, t.products, t.listings)
     assert moved.where("product_id < 0").count() > 0
     assert moved.join(resumed, ["link", "product_id"], "left_anti").count() == 0
+
+
+def test_replay_keeps_the_blocks_before_a_stop(spark, odd, monkeypatch):
+    t = Tables(spark, odd)
+    store = Store(spark, f"{checkpoint_root(spark)}/replay-{uuid.uuid4().hex}")
+    real, calls = ingest._daily_snapshots, []
+
+    def stop_in_third_block(base, cards):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return real(base, cards)
+
+    monkeypatch.setattr(ingest, "_daily_snapshots", stop_in_third_block)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.incremental_catalogue_replay(store, t.products, t.listings, block_days=50)
+    published = spark.read.json(f"{store.root}/daily/_manifest").count()
+    assert published > 50
+    resumed = ingest.incremental_catalogue_replay(store, t.products, t.listings, block_days=50)
+    assert spark.read.json(f"{store.root}/daily/_manifest").count() > published
+    once = catalogue.catalogue_upsert(t.products, t.listings)
+    cols = list(catalogue.UPSERT_COLUMNS)
+    assert sorted(map(tuple, resumed.select(*cols).collect())) == \
+        sorted(map(tuple, once.select(*cols).collect()))
