@@ -1,8 +1,9 @@
 """Removing repeated passages by overlapping windows of three lines.
 
 Paragraphs are often stored as one long line, so a text is laid out in short
-lines first: a line ends at a line break, at the end of a sentence or after 16
-words. Every three consecutive lines are hashed. A window that occurs more than
+lines first: a line ends at a line break or at the end of a sentence, and
+sentences of more than 16 words are cut where their own words say so, whatever
+stands before them. Every three consecutive lines are hashed. A window that occurs more than
 once anywhere keeps its first occurrence, by document id and then position; the
 lines under later occurrences are removed. A single common line between
 different neighbours therefore stays, a repeated passage goes whole.
@@ -17,14 +18,40 @@ from pricewatch.llm.common import plain_text, read_table, stored
 
 WINDOW_LINES = 3
 LINE_WORDS = 16
+CUT_REACH = 5
 _BLANKS = " \t\n\v\f\r"
 
 
+def _cut(sentence: Column) -> Column:
+    """A long sentence in lines of about 11 words, 6 at least.
+
+    A line ends after a word whose hash with the next word is the lowest among
+    its neighbours. Copies of a passage are so cut alike but for a few words
+    at their ends.
+    """
+    def lowest(pairs: Column, i: Column) -> Column:
+        # The next neighbours alone rule out most words.
+        own = F.get(pairs, i - 1)
+        return ((own <= F.get(pairs, i)) & (own <= F.get(pairs, i - 2))
+                & (own == F.array_min(F.slice(pairs, i - CUT_REACH, 2 * CUT_REACH + 1))))
+
+    def lines(words: Column, pairs: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(CUT_REACH + 1), F.size(words) - CUT_REACH - 1), lambda i: lowest(pairs, i))
+        return F.transform(F.array(F.concat(F.array(F.lit(0)), ends, F.array(F.size(words)))), lambda at: F.transform(
+            F.slice(at, 2, F.size(at) - 1), lambda end, k: F.array_join(
+                F.slice(words, F.get(at, k) + 1, end - F.get(at, k)), "")))[0]
+    words = F.regexp_extract_all(sentence, F.lit(r"\s*+\S++(?:\s++\z)?+"), F.lit(0))
+    hashed = F.transform(F.array(words), lambda w: F.struct(
+        w.alias("words"), F.transform(w, lambda word, i: F.xxhash64(word, F.get(w, i + 1))).alias("pairs")))
+    return F.transform(hashed, lambda s: lines(s["words"], s["pairs"]))[0]
+
+
 def _text_lines(text: Column) -> Column:
     """The lines of a text, each with the white space before it; joined, they are the text."""
     word_in_line = r"\S++(?<![.!?])[^\S\n]++(?=\S)"
-    return F.regexp_extract_all(text, F.lit(
-        rf"\s*+(?:{word_in_line}){{0,{LINE_WORDS - 1}}}+\S++(?:\s++\z)?+"), F.lit(0))
+    sentences = F.regexp_extract_all(text, F.lit(rf"\s*+(?:{word_in_line})*+\S++(?:\s++\z)?+"), F.lit(0))
+    return F.flatten(F.transform(sentences, lambda s: F.when(
+        s.rlike(rf"^\s*+(?:\S++\s++){{{LINE_WORDS}}}\S"), _cut(s)).otherwise(F.array(s))))
 
 
 def _windows(lines: Column, n: int) -> Column:

@@ -270,6 +270,19 @@ def test_repeated_passages_go_and_single_lines_stay(spark, docs, empty):
     assert set(by_id(line_dedup.without_repeated_lines(docs))) == {*range(len(TEXTS)), None}
 
 
+def test_repeated_passages_go_whatever_stands_before_them(spark):
+    passage = prose(31, 120).replace(".", "")
+    rows = [(0, passage)] + [(i, f"{prose(40 + i, i).replace('.', '')} {passage} {prose(60 + i, 9)}") for i in range(1, 16)]
+    got = by_id(line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert got[0]["text"] == passage
+    assert all(len(got[i]["text"].split()) < i + 9 + 60 for i in range(1, 16))
+    endless = " ".join(f"w{i}" for i in range(100_000))
+    long = spark.createDataFrame([(1, endless), (2, "same " * 1000)], "doc_id bigint, text string")
+    lines = long.select("text", line_dedup._text_lines(F.col("text")).alias("lines")).collect()
+    assert all("".join(r["lines"]) == r["text"] for r in lines)
+    assert max(len(line.split()) for r in lines for line in r["lines"]) < 60
+
+
 def test_fingerprint_likeness_follows_weighted_jaccard(spark, docs, empty):
     texts = {i: prose(i // 2, 150) + (" " + prose(99 - i, 60) if i % 2 else "") for i in range(60)}
     rows = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
