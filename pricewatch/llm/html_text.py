@@ -4,8 +4,9 @@ The standard parser streams a page's events. Every block (heading, paragraph,
 list item, ...) is a line with its text and its number of tags. The ratio of
 text to tags is smoothed with a Gaussian over neighbouring lines; runs of
 lines that rise above a threshold are the content. Lines inside menus,
-headers, footers, sidebars, notices, adverts, forms and comments count as
-empty and end a run, except within a marked article, which is one run.
+headers, footers, sidebars, notices, adverts, forms and comments are left out
+and end a run, unless the text goes on in the same part of the page. A marked
+article is one run.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 MARKED = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
                     r"disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|"
                     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Blocks that divide a page into parts; the others stand within a text.
+PARTS = frozenset("html body div section center details fieldset td".split())
 SIGMA = 1.5
 THRESHOLD = 0.5
 
@@ -42,20 +45,26 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
-        self.skipping = self.articles = self.run = self.tags = 0
+        self.open: list[tuple[str, bool, bool, int]] = []
+        self.runs: dict[int, int] = {}
+        self.skipping = self.articles = self.parts = self.tags = 0
+        self.parted = False
         self.text: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, max(1, self.tags), self.run, self.articles > 0))
+            part = self.open[-1][3] if self.open else 0
+            if part not in self.runs:
+                self.runs[part] = part if self.parted or not self.lines else self.lines[-1][2]
+            self.parted = False
+            self.lines.append((text, max(1, self.tags), self.runs[part], self.articles > 0))
         self.text, self.tags = [], 0
 
-    def _end_run(self, article: bool) -> None:
-        """End the line, and the run unless a left-out part merely interrupts an article."""
+    def _end_run(self) -> None:
+        """End the line, and the run unless the part of the page it stands in goes on."""
         self.end_line()
-        self.run += article or not self.articles
+        self.parted = True
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -69,10 +78,14 @@ class PageLines(HTMLParser):
         skipped = tag not in ("html", "body", "article", "main") and (tag in SKIPPED or bool(MARKED.search(marks)))
         article = tag in ("article", "main") and not self.skipping
         if skipped or article:
-            self._end_run(article)
+            self._end_run()
         self.skipping += skipped
         self.articles += article
-        self.open.append((tag, skipped, article))
+        part = self.open[-1][3] if self.open else 0
+        if article or tag in PARTS and not self.articles:
+            self.parts += 1
+            part = self.parts
+        self.open.append((tag, skipped, article, part))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -98,9 +111,9 @@ class PageLines(HTMLParser):
                 return
 
     def _close(self, place: int) -> None:
-        for _, skipped, article in self.open[place:]:
+        for _, skipped, article, _ in self.open[place:]:
             if skipped or article:
-                self._end_run(article)
+                self._end_run()
             self.skipping -= skipped
             self.articles -= article
         del self.open[place:]

@@ -348,3 +348,14 @@ def test_main_text_of_pages(spark):
     assert html_text.main_text("<article>" * 2000 + "deep " * 5000) == ("deep " * 5000).strip()
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None)], "page_id bigint, url string, html string, text string")
     assert [r["n_chars"] for r in html_text.extract_pages(pages).orderBy("page_id").collect()] == [len(want), 0]
+
+
+def test_text_goes_on_after_a_left_out_part():
+    body, closing = [f"{k} " + "word " * 60 for k in range(6)], ["Closing line of forty characters, as here."] * 3
+    paragraphs = lambda texts: "".join(f"<p>{t}</p>" for t in texts)
+    want = "\n\n".join(t.strip() for t in body + closing)
+    for left_out in ("<div class='ad'>Buy</div>", "<aside>Also</aside>", "<form>Sign up</form>"):
+        for part in ("{}", "<body><div>{}</div></body>"):
+            assert html_text.main_text(part.format(paragraphs(body) + left_out + paragraphs(closing))) == want
+    links = "<div>" + "<a>Link</a> " * 9 + "</div>"
+    assert html_text.main_text(f"<div>{paragraphs(body)}</div><nav>x</nav>{links * 4}") == "\n\n".join(t.strip() for t in body)
