@@ -29,10 +29,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 SKIPPED = frozenset("""aside button datalist dialog footer form head header iframe menu nav noscript object
     script select style svg template textarea title""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that mark a part as something else than the article.
-MARKED = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
-                    r"disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|"
-                    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Names in a class, id or role that mark a part as something else than the article:
+# such words alone or with words that say nothing of the content ("ad-slot", not "related-work").
+_MARK = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|masthead|"
+         r"menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|"
+         r"subscribe|toolbar|widget)")
+_NEUTRAL = (r"(?:\d+|area|articles?|bar|block|body|bottom|box|buttons?|consent|container|form|global|icons?|inner|items?|left|"
+            r"links?|list|main|outer|page|panel|posts?|primary|right|secondary|section|site|slot|thread|top|unit|wrap|wrapper)")
+MARKED = re.compile(rf"(?<!\S)(?:{_NEUTRAL}[_-]+)*{_MARK}(?:[_-]+(?:{_MARK}|{_NEUTRAL}))*(?!\S)", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that divide a page into parts; the others stand within a text.
 PARTS = frozenset("html body div section center details fieldset td".split())
 SIGMA = 1.5
@@ -40,14 +45,18 @@ THRESHOLD = 0.5
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, run number and whether in an article."""
+    """Collects the lines of a page: text, number of tags, run number and place.
+
+    The place is 2 in an article, 1 in an article that stands in a part marked
+    as something else, and 0 outside.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, bool, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.open: list[tuple[str, bool, bool, int, int]] = []
         self.runs: dict[int, int] = {}
-        self.skipping = self.articles = self.parts = self.tags = 0
+        self.skipping = self.marked = self.freed = self.articles = self.parts = self.tags = 0
         self.parted = False
         self.text: list[str] = []
 
@@ -58,7 +67,8 @@ class PageLines(HTMLParser):
             if part not in self.runs:
                 self.runs[part] = part if self.parted or not self.lines else self.lines[-1][2]
             self.parted = False
-            self.lines.append((text, max(1, self.tags), self.runs[part], self.articles > 0))
+            self.lines.append((text, max(1, self.tags), self.runs[part],
+                               0 if not self.articles else 1 if self.freed else 2))
         self.text, self.tags = [], 0
 
     def _end_run(self) -> None:
@@ -74,18 +84,25 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in EMPTY:
             return
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        skipped = tag not in ("html", "body", "article", "main") and (tag in SKIPPED or bool(MARKED.search(marks)))
+        # The id of a heading, or of a section of an article, is a target for links and names its topic.
+        named = ("class", "role") if tag in HEADINGS or tag == "section" and self.articles else ("class", "id", "role")
+        marks = " ".join(v for k, v in attrs if k in named and v)
+        skipped = tag in SKIPPED
+        marked = not skipped and tag not in ("html", "body", "article", "main") and bool(MARKED.search(marks))
         article = tag in ("article", "main") and not self.skipping
-        if skipped or article:
+        if skipped or marked or article:
             self._end_run()
+        # An article is read even where a marked part holds it.
+        freed = self.marked if article else 0
         self.skipping += skipped
+        self.marked += marked - freed
+        self.freed += freed if tag == "article" else 0
         self.articles += article
         part = self.open[-1][3] if self.open else 0
         if article or tag in PARTS and not self.articles:
             self.parts += 1
             part = self.parts
-        self.open.append((tag, skipped, article, part))
+        self.open.append((tag, skipped, article, part, marked - freed))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -111,15 +128,17 @@ class PageLines(HTMLParser):
                 return
 
     def _close(self, place: int) -> None:
-        for _, skipped, article, _ in self.open[place:]:
-            if skipped or article:
+        for tag, skipped, article, _, marked in self.open[place:]:
+            if skipped or article or marked:
                 self._end_run()
             self.skipping -= skipped
             self.articles -= article
+            self.marked -= marked
+            self.freed += min(marked, 0) if tag == "article" else 0
         del self.open[place:]
 
     def handle_data(self, data):
-        if not self.skipping:
+        if not self.skipping and not self.marked:
             self.text.append(data)
 
     def close(self):
@@ -141,16 +160,18 @@ def main_text(html: str | None) -> str:
     A run of lines counts as content when its smoothed ratio of text to tags
     reaches a share of the page's highest. It is taken whole, so short
     paragraphs of an article stay. Where the page marks its article, runs
-    outside it are left out.
+    outside it are left out. Articles within comments, sidebars and the like
+    are taken where the page has no other.
     """
     if not html:
         return ""
     page = PageLines()
     page.feed(html)
     page.close()
-    lines = [x for x in page.lines if x[3]] or page.lines
-    if not lines:
+    if not page.lines:
         return ""
+    place = max(x[3] for x in page.lines)
+    lines = [x for x in page.lines if x[3] == place]
     ratio = smoothed(np.array([len(text) / tags for text, tags, _, _ in lines]))
     content = {run for (_, _, run, _), r in zip(lines, ratio) if r >= THRESHOLD * ratio.max()}
     return "\n\n".join(text for text, _, run, _ in lines if run in content)

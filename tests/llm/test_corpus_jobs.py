@@ -359,3 +359,18 @@ def test_text_goes_on_after_a_left_out_part():
             assert html_text.main_text(part.format(paragraphs(body) + left_out + paragraphs(closing))) == want
     links = "<div>" + "<a>Link</a> " * 9 + "</div>"
     assert html_text.main_text(f"<div>{paragraphs(body)}</div><nav>x</nav>{links * 4}") == "\n\n".join(t.strip() for t in body)
+
+
+def test_marked_names_hide_neither_articles_nor_their_sections():
+    story = "<p>The story of the mill is told here.</p>"
+    text = "The story of the mill is told here."
+    for wrapper in ("content-sidebar-wrap", "has-sidebar", "sidebar", "widget"):
+        for tag in ("article", "main"):
+            assert html_text.main_text(f"<div class='{wrapper}'><{tag}>{story}</{tag}></div>") == text
+    teaser = "<article><p>Read on</p></article>"
+    assert text in html_text.main_text(f"<div class='widget'><main>{story}</main></div>{teaser}")
+    sections = "<section id='related-work'><p>Work of others.</p></section><h2 id='social-impact'>Impact</h2><h2 id='notice'>Notice</h2>"
+    assert html_text.main_text(f"<article>{story}{sections}</article>") == f"{text}\n\nWork of others.\n\nImpact\n\nNotice"
+    for name in ("ad", "ad-slot", "post-comments", "comment-list", "site-header", "share-buttons", "x related"):
+        other = f"<div class='{name}'><p>Something else.</p><article>A reader's words.</article></div>"
+        assert html_text.main_text(f"<article>{story}{other}{story}</article>{other}") == f"{text}\n\n{text}"
