@@ -46,7 +46,7 @@ KINDS = (
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b",
          0.9, r"iban|account|bank|konto|cuenta|compte", "", False),
     Kind("local_phone", r"(?<![0-9+(.-])(?<![0-9]\x20)(?:\([0-9]{2,5}\)|0[0-9]{1,4})[\x20/.-]?[0-9]{3,4}(?:[\x20.-]?[0-9]{2,4}){1,2}+(?![0-9])",
-         0.3, r"phone|tel|call|mobil|fax", "0", False),
+         0.3, r"phone|tel|call|mobil|fax", "", False),
 )
 
 

@@ -307,7 +307,8 @@ def test_personal_data_equals_plain_patterns(spark, docs, empty):
     texts = ["mail a.b@c.example.org, or x@y.zz_q@w.vv and a@b", "1.2.3.4.5 300.1.1.1 0001.2.3.255 1.2.3",
              "card 4111 1111 1111 1111 and 4111-1111-1111-1112, 12345678901234567890", "+1 (017) 555-7713. +12 34",
              "é😀 +44 20 7946 0958 é a@b.cc", "9" * 50_000 + " " + "a." * 20_000, "IBAN GB82 WEST 1234 5698 7654 32 ok",
-             "tel 0171 555 7713", "", None, "4111111111111111 4111111111111111"]
+             "tel 0171 555 7713", "", None, "4111111111111111 4111111111111111",
+             "Call me, tel (212) 555-7713"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = by_id(personal_data.find_personal_data(rows))
 
@@ -324,6 +325,7 @@ def test_personal_data_equals_plain_patterns(spark, docs, empty):
             want = [(m.start(), m.end()) for m in re.finditer(pattern, text or "") if valid(m[0])]
             assert [(s["start"], s["end"]) for s in got[i][kind]] == want, (i, kind)
     assert len(got[6]["iban"]) == 1 and len(got[7]["local_phone"]) == 1 and not got[3]["local_phone"]
+    assert [(s["start"], s["end"]) for s in got[11]["local_phone"]] == [(13, 27)]
     assert personal_data.find_personal_data(docs).count() == len(TEXTS) + 2
     assert personal_data.find_personal_data(empty).count() == 0
 
