@@ -4,6 +4,7 @@ An item of n characters may differ from its copy in a document by k edits. Cut
 into k + 1 pieces, at least one piece is then in the document unchanged. One
 automaton finds all pieces of a block of items in a single pass over a text;
 around each hit the item is compared with Myers' bit-parallel edit distance.
+Short items are looked for as they are, between word boundaries.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pricewatch.session import ship_package
 
 ERROR_RATE = 0.06
 MIN_CHARS = 30
+MIN_WORDS = 3
 BLOCK_CHARS = 4_000_000
 _MATCHES = "array<struct<item_id: bigint, distance: int, start: int, end: int>>"
 _SPACES = {i: " " for i in (9, 10, 11, 12, 13, 160)}
@@ -58,11 +60,17 @@ def best_match(pattern: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
+def _within_word(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text begins or ends inside a word."""
+    return any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class Finder:
     """Looks for a block of items (id, text) in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
-        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE, min_chars: int = MIN_CHARS):
+        self.min_chars = min_chars
+        self.items = [(i, t, int(len(t) * error_rate) if len(t) >= min_chars else 0) for i, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, errors) in enumerate(self.items):
             cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
@@ -86,9 +94,12 @@ class Finder:
 
     def _closest(self, text: str, n: int, starts: list[int]) -> tuple[int, int, int] | None:
         _, item, errors = self.items[n]
+        short = len(item) < self.min_chars
         for start in starts:
-            if start >= 0 and text.startswith(item, start):
+            if start >= 0 and text.startswith(item, start) and not (short and _within_word(text, start, start + len(item))):
                 return 0, start, start + len(item)
+        if short:
+            return None
         best = None
         low = high = None
         for start in [*starts, None]:
@@ -108,9 +119,9 @@ def item_blocks(benchmark: DataFrame, min_chars: int = MIN_CHARS,
                 block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
     """Benchmark items in blocks of bounded size, each small enough to send to every executor."""
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").where(F.length("text") >= min_chars).distinct().toLocalIterator():
+    for row in benchmark.select("item_id", "text").where(F.length("text") > 0).distinct().toLocalIterator():
         text = folded(row["text"]).strip()
-        if len(text) < min_chars:
+        if not text or len(text) < min_chars and len(text.split()) < MIN_WORDS:
             continue
         block.append((row["item_id"], text))
         size += len(text)
@@ -122,7 +133,7 @@ def item_blocks(benchmark: DataFrame, min_chars: int = MIN_CHARS,
 
 
 def matches_in(text: Column, items: list[tuple[int, str]], spark: SparkSession,
-               error_rate: float = ERROR_RATE) -> Column:
+               error_rate: float = ERROR_RATE, min_chars: int = MIN_CHARS) -> Column:
     """Copies of the items in a text column, as an array."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(items)
@@ -130,7 +141,7 @@ def matches_in(text: Column, items: list[tuple[int, str]], spark: SparkSession,
 
     def of_batch(texts: pd.Series) -> pd.Series:
         if not made:
-            made.append(Finder(shared.value, error_rate))
+            made.append(Finder(shared.value, error_rate, min_chars))
         return pd.Series([made[0].matches(t) for t in texts], dtype=object)
     return F.pandas_udf(of_batch, _MATCHES)(text)
 
@@ -142,14 +153,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     A copy may differ by ``error_rate`` edits per character; letter case and
     the kind of white space don't count. One row per document and item, for
     the closest copy; start and end are character positions, end exclusive.
-    Items under ``min_chars`` characters are too short to tell a leak from
-    chance and are never reported. Null and empty texts hold nothing. Items are
+    Items under ``min_chars`` characters must stand there without edits, as
+    whole words; those of one or two words can't tell a leak from chance and
+    are never reported. Null and empty texts hold nothing. Items are
     looked for in blocks, each in one pass over the documents.
     """
     spark = docs.sparkSession
     found = None
     for block in item_blocks(benchmark, min_chars, block_chars):
-        part = (docs.select("doc_id", F.explode(matches_in(F.col("text"), block, spark, error_rate)).alias("m"))
+        part = (docs.select("doc_id", F.explode(matches_in(F.col("text"), block, spark, error_rate, min_chars)).alias("m"))
                 .select("doc_id", "m.*"))
         found = part if found is None else found.union(part)
     if found is None:
@@ -160,7 +172,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     spark = docs.sparkSession
-    limits = {k: options.pop(k) for k in ("min_chars", "block_chars") if k in options}
+    limits = {k: options[k] for k in ("min_chars", "block_chars") if k in options}
+    options.pop("block_chars", None)
     for block in item_blocks(benchmark, **limits):
         docs = (docs.select(F.struct("*").alias("row"), matches_in(F.col("text"), block, spark, **options).alias("m"))
                 .where(F.size("m") == 0).select("row.*"))

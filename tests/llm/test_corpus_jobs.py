@@ -189,6 +189,17 @@ def test_leaks_with_edits_are_found_and_clean_documents_stay(spark, docs, empty)
     assert decontamination.find_leaks(empty, tests).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    tests = spark.createDataFrame([(1, "Who built the mill?"), (2, "Ten old ships"), (3, "old ships")],
+                                  "item_id bigint, text string")
+    texts = spark.createDataFrame([(1, "Q: who built the\nmill? A miller."), (2, "often old ships sail; ten old shipsmen"),
+                                   (3, "Often old ships, ten old ships."), (4, "Who build the mill?")],
+                                  "doc_id bigint, text string")
+    found = sorted(tuple(r) for r in decontamination.find_leaks(texts, tests).collect())
+    assert found == [(1, 1, 0, 3, 22), (3, 2, 0, 17, 30)]
+    assert {r["doc_id"] for r in decontamination.clean_documents(texts, tests).collect()} == {2, 4}
+
+
 def test_pair_interactions_equal_the_double_sum():
     rng = np.random.default_rng(1)
     model = quality.FactorisationMachine(0.2, rng.normal(size=quality.N_FEATURES), rng.normal(size=(quality.N_FEATURES, 3)))
