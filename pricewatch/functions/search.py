@@ -45,6 +45,20 @@ def title_matches(product_name: Column, text: Column) -> Column:
             .otherwise(F.contains(F.lower(product_name), F.lower(text))))
 
 
+ANY_BRAND = "ЛЮБОЙ БРЕНД"
+ANY_VRAM = "ЛЮБОЙ ОБЪЕМ"
+
+
+def brand_label(brand: Column) -> Column:
+    """A brand filter as messages show it: in upper case, with a text for any brand."""
+    return F.when(F.coalesce(brand, F.lit("")) == "", F.lit(ANY_BRAND)).otherwise(F.upper(brand))
+
+
+def vram_label(vram: Column) -> Column:
+    """A memory filter as messages show it: unchanged, with a text for any size."""
+    return F.when(F.coalesce(vram, F.lit("")) == "", F.lit(ANY_VRAM)).otherwise(vram)
+
+
 PIECE_CHARS = 3
 
 
