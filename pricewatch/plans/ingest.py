@@ -3,11 +3,12 @@
 A load runs against a store folder holding the versioned catalogue, the
 partitioned history, the quarantine of rejected cards and the batch log. A
 batch already in the log is not run again, and a batch that failed half way
-rewrites only its own partitions and an unpublished snapshot when retried.
+leaves no rows that count; its next attempt starts from the published catalogue.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.latest import last_per_key
 from ..sources.storage import BatchLog, CatalogueStore, HistoryStore, PageLog, write_quarantine
 from ..sources.tables import PRODUCTS, Tables
-from ..session import checkpoint_root, run_folder
+from ..session import checkpoint_root, store_folder
 from .catalogue import UPSERT_COLUMNS, _newer, assign_new_ids, latest_cards, publish_merged
 from .listings import REJECTS, VALID, card_status, distinct_listings, history_append
 from .pages import extract_listings
@@ -35,7 +36,7 @@ class Store:
 
     @property
     def history(self) -> HistoryStore:
-        return HistoryStore(self.spark, f"{self.root}/history")
+        return HistoryStore(self.spark, f"{self.root}/history", self.batches)
 
     @property
     def batches(self) -> BatchLog:
@@ -43,7 +44,7 @@ class Store:
 
     @property
     def pages(self) -> PageLog:
-        return PageLog(self.spark, f"{self.root}/pages")
+        return PageLog(self.spark, f"{self.root}/pages", self.batches)
 
     @property
     def quarantine(self) -> str:
@@ -88,8 +89,9 @@ def ingest_cards(store: Store, cards: DataFrame, batch_id: str, keys: Sequence[s
                 .select(*keys, "link", "price", "observed_at")
                 .join(published.select("link", "product_id"), "link")
                 .select(*keys, "product_id", "link", "price", "observed_at"))
-    store.history.append(appended, batch_id)
-    store.batches.record(batch_id)
+    attempt = uuid.uuid4().hex
+    store.history.append(appended, batch_id, attempt)
+    store.batches.record(batch_id, attempt)
     done = store.history.read_batch(batch_id)
     if done is None:
         return _empty_like(cards, keys)
@@ -112,7 +114,7 @@ def ingest_listings(store: Store, listings: DataFrame, batch_id: str,
 
 def run_ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    store = Store(spark, run_folder(spark, "collector_store"))
+    store = Store(spark, store_folder(spark, "collector_store", tables_dir))
     return ingest_listings(store, t.listings, "listings", t.products)
 
 
@@ -121,18 +123,23 @@ def page_ingest(store: Store, pages: DataFrame, batch_id: str,
     """Whole collector load from stored pages (cards keyed by url and position).
 
     Pages that an earlier batch loaded are left out before parsing, so the
-    same pages under a new batch id append nothing.
+    same pages under a new batch id append nothing. They are noted before the
+    load and count from the moment the batch is finished: after a stop at any
+    point, either the whole batch is loaded or none of it shows.
     """
     fresh = store.pages.unseen(pages, batch_id)
-    loaded = ingest_cards(store, extract_listings(fresh), batch_id, ["url", "position"],
-                          ["observed_at", "position"], initial_catalogue)
-    store.pages.record(fresh, batch_id)
-    return loaded
+    if not store.batches.done(batch_id):
+        # Taken down now: the log that decides it is about to change.
+        checkpoint_root(store.spark)
+        fresh = fresh.checkpoint()
+        store.pages.record(fresh, batch_id)
+    return ingest_cards(store, extract_listings(fresh), batch_id, ["url", "position"],
+                        ["observed_at", "position"], initial_catalogue)
 
 
 def run_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    store = Store(spark, run_folder(spark, "page_store"))
+    store = Store(spark, store_folder(spark, "page_store", tables_dir))
     return page_ingest(store, t.listing_pages, "pages", t.products)
 
 
@@ -149,7 +156,7 @@ def append_history(store: HistoryStore, listings: DataFrame, batch_id: str) -> D
 
 def run_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored history rows of all cards, under their links."""
-    store = HistoryStore(spark, run_folder(spark, "appended_history"))
+    store = HistoryStore(spark, store_folder(spark, "appended_history", tables_dir))
     return append_history(store, Tables(spark, tables_dir).listings, "listings")
 
 
@@ -238,5 +245,5 @@ def _daily_snapshots(base: DataFrame, cards: DataFrame) -> DataFrame:
 
 def run_incremental_catalogue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    store = Store(spark, run_folder(spark, "catalogue_replay"))
+    store = Store(spark, store_folder(spark, "catalogue_replay", tables_dir))
     return incremental_catalogue_replay(store, t.products, t.listings).select(*UPSERT_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -72,6 +73,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+STORE_DIR = "pricewatch.store.dir"
+
+
+def store_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where ``job`` keeps what it has loaded from ``tables_dir``.
+
+    The setting ``pricewatch.store.dir`` names a lasting folder: a job that is
+    run again there goes on where it stopped and loads nothing twice. Without
+    it every run starts a new folder.
+    """
+    root = spark.conf.get(STORE_DIR, None)
+    if not root:
+        return run_folder(spark, job)
+    return f"{root.rstrip('/')}/{job}-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can use the path."""
     if path.startswith("file:"):

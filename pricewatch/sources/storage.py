@@ -9,7 +9,9 @@ The price history is append-only and partitioned by observation date and
 batch id. A batch overwrites exactly its own partitions (dynamic partition
 overwrite), so a retried batch replaces what an earlier attempt left instead
 of appending twice, and a genuine repeated sighting in another batch is kept.
-The batch log records finished batches so that a rerun is a no-op.
+The batch log records finished batches so that a rerun is a no-op. Its line is
+what makes a load count: a history that is given the log shows only the rows of
+the attempts recorded there, and pages count as loaded once their batch does.
 """
 
 from __future__ import annotations
@@ -33,7 +35,9 @@ MANIFEST = T.StructType([
 BATCH_LOG = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("finished_at", T.TimestampType()),
+    T.StructField("attempt", T.StringType()),
 ])
+ONLY_ATTEMPT = "only"
 
 
 
@@ -169,22 +173,61 @@ def check_catalogue(catalogue: DataFrame, baseline: DataFrame | None = None) ->
         raise CatalogueError(f"catalogue snapshot fails its checks: {bad}")
 
 
-class HistoryStore:
-    """Price history rows partitioned by observation date and batch."""
+class BatchLog:
+    """Finished batches, each with the attempt that finished it; none of them is run again."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def append(self, rows: DataFrame, batch_id: str) -> None:
-        """Write a batch's rows, replacing any earlier attempt of the same batch."""
+    def finished(self) -> DataFrame:
+        """``batch_id`` and ``attempt`` of the finished batches."""
+        log = _read_if_exists(self.spark, self.root, "json", BATCH_LOG)
+        if log is None:
+            log = self.spark.createDataFrame([], BATCH_LOG)
+        return log.select("batch_id", "attempt").distinct()
+
+    def done(self, batch_id: str) -> bool:
+        return not self.finished().where(F.col("batch_id") == batch_id).isEmpty()
+
+    def record(self, batch_id: str, attempt: str = ONLY_ATTEMPT) -> None:
+        entry = self.spark.createDataFrame([(batch_id, _now(), attempt)], BATCH_LOG)
+        entry.coalesce(1).write.mode("append").json(self.root)
+
+
+class HistoryStore:
+    """Price history rows partitioned by observation date, batch and attempt.
+
+    With a batch log only the rows of finished attempts are read, so what a
+    stopped load left behind never shows. Without one every row counts, and a
+    batch written again replaces its own rows.
+    """
+
+    PARTITIONS = ("observed_date", "batch_id", "attempt")
+
+    def __init__(self, spark: SparkSession, root: str, batches: BatchLog | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.batches = batches
+
+    def append(self, rows: DataFrame, batch_id: str, attempt: str = ONLY_ATTEMPT) -> None:
+        """Write a batch's rows, replacing what was written for the same batch and attempt."""
         out = (rows.withColumn("observed_date", utc_day(F.col("observed_at")))
-               .withColumn("batch_id", F.lit(batch_id)))
+               .withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt)))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("observed_date", "batch_id").parquet(self.root))
+         .partitionBy(*self.PARTITIONS).parquet(self.root))
 
     def read(self) -> DataFrame | None:
-        return _read_if_exists(self.spark, self.root, "parquet")
+        found = _read_if_exists(self.spark, self.root, "parquet")
+        if found is None:
+            return None
+        # Ids are texts, also those that look like numbers.
+        declared = T.StructType([T.StructField(f.name, T.StringType() if f.name in ("batch_id", "attempt") else f.dataType)
+                                 for f in found.schema])
+        rows = self.spark.read.schema(declared).parquet(self.root)
+        if self.batches is not None:
+            rows = rows.join(self.batches.finished(), ["batch_id", "attempt"], "left_semi")
+        return rows.select(*[c for c in found.columns if c != "attempt"])
 
     def read_batch(self, batch_id: str) -> DataFrame | None:
         rows = self.read()
@@ -194,20 +237,22 @@ class HistoryStore:
 
 
 class PageLog:
-    """Urls of loaded pages, by the batch that loaded them."""
+    """Urls of the pages of each batch; they count as loaded once the batch is finished."""
 
     SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("batch_id", T.StringType())])
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, batches: BatchLog):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.batches = batches
 
     def unseen(self, pages: DataFrame, batch_id: str) -> DataFrame:
         """The pages that no other batch has loaded."""
         log = _read_if_exists(self.spark, self.root, "parquet", self.SCHEMA)
         if log is None:
             return pages
-        known = log.where(F.col("batch_id") != batch_id).select("url").distinct()
+        known = (log.where(F.col("batch_id") != batch_id)
+                 .join(self.batches.finished(), "batch_id", "left_semi").select("url").distinct())
         return pages.join(known, "url", "left_anti").select(*pages.columns)
 
     def record(self, pages: DataFrame, batch_id: str) -> None:
@@ -216,24 +261,6 @@ class PageLog:
          .partitionBy("batch_id").parquet(self.root))
 
 
-class BatchLog:
-    """Finished batch ids; a batch found here is not run again."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def done(self, batch_id: str) -> bool:
-        log = _read_if_exists(self.spark, self.root, "json", BATCH_LOG)
-        if log is None:
-            return False
-        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def record(self, batch_id: str) -> None:
-        entry = self.spark.createDataFrame([(batch_id, _now())], BATCH_LOG)
-        entry.coalesce(1).write.mode("append").json(self.root)
-
-
 def write_quarantine(rejected: DataFrame, path: str, batch_id: str = "all") -> None:
     """Keep rejected rows, with their reason, partitioned by batch."""
     (rejected.withColumn("batch_id", F.lit(batch_id))

@@ -16,7 +16,7 @@ from ..plans.ingest import Store, ingest_listings
 from ..plans.pages import EXTRACTED, EXTRACTED_COLUMNS
 from ..sources.html_cards import page_cards
 from ..sources.tables import Tables
-from ..session import run_folder
+from ..session import store_folder
 from .common import run_available, table_stream
 
 
@@ -45,7 +45,7 @@ def start_ingest(listings: DataFrame, store: Store, initial_catalogue: DataFrame
 
 def run_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored cards into a fresh store; returns the final catalogue."""
-    root = run_folder(spark, "stream_ingest")
+    root = store_folder(spark, "stream_ingest", tables_dir)
     store = Store(spark, f"{root}/store")
     products = Tables(spark, tables_dir).products
     run_available(start_ingest(table_stream(spark, tables_dir, "listings"), store, products,
@@ -75,7 +75,7 @@ def start_extract_listings(pages: DataFrame, sink: str, checkpoint: str,
 
 
 def run_stream_extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_extract_listings")
+    root = store_folder(spark, "stream_extract_listings", tables_dir)
     run_available(start_extract_listings(table_stream(spark, tables_dir, "listing_pages"),
                                          f"{root}/cards", f"{root}/checkpoint"))
     return spark.read.schema(EXTRACTED).parquet(f"{root}/cards")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..plans.search import answer_requests, search_offers, validate_requests
 from ..sources.storage import write_quarantine
 from ..sources.tables import Tables
-from ..session import run_folder
+from ..session import store_folder
 from .common import run_available, table_stream
 
 
@@ -65,7 +65,7 @@ def read_answers(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run_stream_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    root = run_folder(spark, "stream_request_answers")
+    root = store_folder(spark, "stream_request_answers", tables_dir)
     run_available(start_request_answers(table_stream(spark, tables_dir, "search_requests"),
                                         search_offers(t.products, t.price_history), root,
                                         f"{root}/checkpoint"))

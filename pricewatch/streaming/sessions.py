@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..session import run_folder, ship_package
+from ..session import store_folder, ship_package
 from .common import run_available, table_stream
 
 COMPLETED = T.StructType([
@@ -107,7 +107,7 @@ def start_sessions(events: DataFrame, sink: str, checkpoint: str, available_now:
 
 
 def run_stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_sessions")
+    root = store_folder(spark, "stream_sessions", tables_dir)
     run_available(start_sessions(table_stream(spark, tables_dir, "dialog_events"),
                                  f"{root}/requests", f"{root}/checkpoint"))
     return spark.read.schema(COMPLETED).parquet(f"{root}/requests")
