@@ -87,13 +87,16 @@ def drops(changes: DataFrame) -> DataFrame:
 
 
 def rounded_mean(col: Column) -> Column:
-    """Aggregate: mean of a whole-number column rounded half away from zero.
+    """Aggregate: mean of a whole-number column rounded half away from zero; null without values."""
+    return rounded_share(F.sum(col.cast("decimal(38,0)")), F.count(col))
 
-    Computed from an exact sum and count with integral division, so no
-    floating-point error can move a mean of exactly k + 0.5 to the wrong
-    side; null when there are no values.
+
+def rounded_share(total: Column, n: Column) -> Column:
+    """``total`` divided by ``n``, rounded half away from zero; null when ``n`` is 0.
+
+    Computed with integral division, so no floating-point error can move a mean
+    of exactly k + 0.5 to the wrong side.
     """
-    total = F.sum(col.cast("decimal(38,0)"))
-    n = F.count(col).cast("decimal(38,0)")
+    n = n.cast("decimal(38,0)")
     whole = F.call_function("div", F.abs(total) * 2 + n, n * 2)
     return F.when(n > 0, F.signum(total).cast("bigint") * whole)

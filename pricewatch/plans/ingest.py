@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import utc_day
 from ..operators.latest import last_per_key
 from ..sources.storage import BatchLog, CatalogueStore, HistoryStore, PageLog, write_quarantine
 from ..sources.tables import PRODUCTS, Tables
@@ -60,13 +61,15 @@ class Store:
 
 
 def ingest_cards(store: Store, cards: DataFrame, batch_id: str, keys: Sequence[str],
-                 order: Sequence[str], initial_catalogue: DataFrame | None = None) -> DataFrame:
+                 order: Sequence[str], initial_catalogue: DataFrame | None = None,
+                 skip_copies: bool = False) -> DataFrame:
     """Load one batch of distinct cards; returns the history rows it appended.
 
     ``cards`` has ``search_term, product_name, link, price_text, observed_at``
     plus the ``keys`` that identify a card; ``order`` ranks sightings of a
     link (the latest name wins) and its last column is kept as the mark's
-    sequence number.
+    sequence number. With ``skip_copies`` cards that an earlier batch appended
+    are not appended again.
     """
     if store.batches.done(batch_id):
         done = store.history.read_batch(batch_id)
@@ -89,6 +92,8 @@ def ingest_cards(store: Store, cards: DataFrame, batch_id: str, keys: Sequence[s
                 .select(*keys, "link", "price", "observed_at")
                 .join(published.select("link", "product_id"), "link")
                 .select(*keys, "product_id", "link", "price", "observed_at"))
+    if skip_copies:
+        appended = _without_stored(appended, store.history, keys)
     attempt = uuid.uuid4().hex
     store.history.append(appended, batch_id, attempt)
     store.batches.record(batch_id, attempt)
@@ -98,18 +103,32 @@ def ingest_cards(store: Store, cards: DataFrame, batch_id: str, keys: Sequence[s
     return done.select(*keys, "product_id", "link", "price", "observed_at")
 
 
+def _without_stored(rows: DataFrame, history: HistoryStore, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys the history doesn't hold yet.
+
+    Copies of a card have equal times, so only the stored days that the rows
+    belong to are read.
+    """
+    stored = history.read()
+    if stored is None:
+        return rows
+    days = [r["day"] for r in rows.select(utc_day(F.col("observed_at")).alias("day")).distinct().collect()]
+    known = stored.where(F.col("observed_date").isin(days)).select(*keys)
+    return rows.join(known, list(keys), "left_anti").select(*rows.columns)
+
+
 def _empty_like(cards: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cards.select(*keys, F.lit(None).cast("bigint").alias("product_id"), "link",
                         F.lit(None).cast("bigint").alias("price"), "observed_at").limit(0)
 
 
 def ingest_listings(store: Store, listings: DataFrame, batch_id: str,
-                    initial_catalogue: DataFrame | None = None) -> DataFrame:
+                    initial_catalogue: DataFrame | None = None, skip_copies: bool = False) -> DataFrame:
     """Whole collector load of stored listing rows (keyed by seq)."""
     cards = distinct_listings(listings.select("search_term", "product_name", "link", "price_text",
                                               "observed_at", "seq"))
     return ingest_cards(store, cards, batch_id, ["seq"], ["observed_at", "seq"],
-                        initial_catalogue)
+                        initial_catalogue, skip_copies)
 
 
 def run_ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ..session import run_folder
 from ..sources.storage import HistoryStore
 from ..sources.tables import Tables
 from .common import (one_day, ORDER, drops, last_observation, latest_prices,
-                     latest_prices_as_of, moment, priced, price_changes, rounded_mean)
+                     latest_prices_as_of, moment, priced, price_changes, rounded_mean, rounded_share)
 
 # -- latest prices -----------------------------------------------------------
 
@@ -60,12 +60,17 @@ def run_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_drops(price_history: DataFrame, products: DataFrame, k: int = 5,
                 chunk_width: int = WEEK) -> DataFrame:
-    """The k largest single falls between consecutive sightings, over all history."""
+    """The k largest single falls between consecutive sightings, over all history.
+
+    Falls meet only the catalogue's ids; titles and links are looked up for the
+    k largest.
+    """
     d = (drops(price_changes(price_history, chunk_width))
-         .join(products.select("product_id", "product_name", "link"), "product_id"))
+         .join(products.select("product_id"), "product_id", "left_semi"))
     ranked = top_k(d, [F.col("discount").desc(), F.col("product_id"), F.col("observed_at"),
                        F.col("seq")], k)
-    return ranked.select("rank", "product_id", "product_name", "old_price",
+    named = products.select("product_id", "product_name", "link").join(F.broadcast(ranked), "product_id")
+    return named.orderBy("rank").select("rank", "product_id", "product_name", "old_price",
                          F.col("price").alias("current_price"), "discount", "link", "observed_at")
 
 
@@ -170,10 +175,22 @@ def run_price_drop_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_price_drops(price_history: DataFrame, products: DataFrame, as_of,
                        chunk_width: int = WEEK) -> DataFrame:
-    """Every fall recorded in the day up to ``as_of``; the previous price may be older."""
+    """Every fall recorded in the day up to ``as_of``; the previous price may be older.
+
+    Of the time before that day only each product's last sighting is needed,
+    also one without a price.
+    """
     at = moment(as_of)
-    changes = price_changes(price_history.where(F.col("observed_at") <= at), chunk_width)
-    d = (drops(changes).where(F.col("observed_at") >= at - one_day())
+    rows = price_history.select("seq", "product_id", "observed_at", "price")
+    before = last_per_key(rows.where(F.col("observed_at") < at - one_day()), ["product_id"], ORDER)
+    return falls_since(before, rows.where(F.col("observed_at").between(at - one_day(), at)), products,
+                       at - one_day(), chunk_width)
+
+
+def falls_since(before: DataFrame, rows: DataFrame, products: DataFrame, start: Column,
+                chunk_width: int = WEEK) -> DataFrame:
+    """Falls among ``rows`` from ``start`` on; ``before`` has each product's last earlier row."""
+    d = (drops(price_changes(before.union(rows), chunk_width)).where(F.col("observed_at") >= start)
          .join(products.select("product_id", "product_name"), "product_id"))
     return d.select("seq", "product_id", "product_name", "old_price",
                     F.col("price").alias("current_price"), "discount", "observed_at")
@@ -306,14 +323,19 @@ def run_daily_market_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_series_price_index(price_history: DataFrame, products: DataFrame) -> DataFrame:
-    """Daily price level of each graphics series read from the titles."""
-    names = products.select("product_id", series(F.col("product_name")).alias("series"))
+    """Daily price level of each graphics series read from the titles.
+
+    Sightings are summed up by day and product before they meet the catalogue.
+    """
     rows = distinct_by(priced(price_history).select("seq", "product_id", "price", "observed_at"),
                        ["seq"])
-    return (rows.join(names, "product_id")
-            .groupBy(utc_day(F.col("observed_at")).alias("day"), "series")
-            .agg(F.count(F.lit(1)).alias("sightings"), rounded_mean(F.col("price")).alias("avg_price"),
-                 F.min("price").alias("min_price"), F.max("price").alias("max_price")))
+    daily = (rows.groupBy(utc_day(F.col("observed_at")).alias("day"), "product_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("decimal(38,0)")).alias("total"),
+                  F.min("price").alias("low"), F.max("price").alias("high")))
+    names = products.select("product_id", series(F.col("product_name")).alias("series"))
+    return (daily.join(names, "product_id").groupBy("day", "series")
+            .agg(F.sum("n").alias("sightings"), rounded_share(F.sum("total"), F.sum("n")).alias("avg_price"),
+                 F.min("low").alias("min_price"), F.max("high").alias("max_price")))
 
 
 DAILY_SERIES_PRICE_INDEX_SQL = f"""

@@ -1,9 +1,9 @@
 """Streaming collector loads: cards into catalogue and history, pages into cards.
 
-Copies of a row delivered twice (same ``seq``, or same page and position)
-are dropped in the state store before they reach the sink, and every sink
-write is keyed by the micro-batch id, so a batch replayed after a restart
-neither loses nor repeats rows.
+Every sink write is keyed by the micro-batch id, so a batch replayed after a
+restart neither loses nor repeats rows. Cards delivered twice (same ``seq``) are
+recognised in the stored history, so that load keeps no state; cards extracted
+from a page delivered twice are dropped in the state store.
 """
 
 from __future__ import annotations
@@ -26,18 +26,17 @@ def start_ingest(listings: DataFrame, store: Store, initial_catalogue: DataFrame
 
     The catalogue each batch merges into is the one earlier batches
     published; names follow the latest (observed_at, seq), so a late batch
-    never restores an older name.
+    never restores an older name. A copy of a card from an earlier batch adds
+    nothing: it is looked for in the stored day that it belongs to.
     """
-    unique = listings.dropDuplicates(["seq"])
-
     def load(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ingest_listings(store, batch, f"stream-{batch_id}", initial_catalogue)
+            ingest_listings(store, batch, f"stream-{batch_id}", initial_catalogue, skip_copies=True)
         finally:
             batch.unpersist()
 
-    writer = (unique.writeStream.foreachBatch(load)
+    writer = (listings.writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
