@@ -7,118 +7,195 @@ stands before them. Every three consecutive lines are hashed. A window that occu
 once anywhere keeps its first occurrence, by document id and then position; the
 lines under later occurrences are removed. A single common line between
 different neighbours therefore stays, a repeated passage goes whole.
+
+A text is laid out once: every window carries the bytes that it covers, and the
+removal cuts those out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.llm.common import plain_text, read_table, stored
+from pricewatch.session import ship_package
 
 WINDOW_LINES = 3
 LINE_WORDS = 16
 CUT_REACH = 5
-_BLANKS = " \t\n\v\f\r"
+# Texts are laid out together in portions of about this size.
+PORTION_BYTES = 4 << 20
+
+_BLANKS = b" \t\n\v\f\r"
+_IS_BLANK = np.isin(np.arange(256), list(_BLANKS))
+_WORDS_AT_ONCE = 1 << 20
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers scattered so that every bit depends on all of theirs."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
 
+def _sums(values: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of each run of values: their sum, each times a number that its place in the run fixes."""
+    first = np.cumsum(lengths) - lengths
+    factors = _mixed(np.arange(lengths.max(), dtype=np.uint64) + np.uint64(seed << 40)) | np.uint64(1)
+    return np.add.reduceat(values * factors[np.arange(len(values)) - np.repeat(first, lengths)], first)
 
-def _cut(sentence: Column) -> Column:
-    """A long sentence in lines of about 11 words, 6 at least.
 
-    A line ends after a word whose hash with the next word is the lowest among
-    its neighbours. Copies of a passage are so cut alike but for a few words
-    at their ends.
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    parts = []
+    for at in range(0, len(starts), _WORDS_AT_ONCE):
+        some = slice(at, at + _WORDS_AT_ONCE)
+        span = data[starts[some][0]:ends[some][-1]]
+        parts.append(_sums(span[~_IS_BLANK[span]].astype(np.uint64) + np.uint64(1), ends[some] - starts[some], 1))
+    return _mixed(np.concatenate(parts))
+
+
+def text_lines(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines of a text of bytes: where each begins and ends, and its hash.
+
+    White space inside a line separates words and does not count otherwise.
+    Long sentences are cut into lines of about 11 words, 6 at least: a line ends
+    after a word whose hash with the next word is the lowest among its
+    neighbours. Copies of a passage are so cut alike but for a few words at
+    their ends.
     """
-    def lowest(pairs: Column, i: Column) -> Column:
-        # The next neighbours alone rule out most words.
-        own = F.get(pairs, i - 1)
-        return ((own <= F.get(pairs, i)) & (own <= F.get(pairs, i - 2))
-                & (own == F.array_min(F.slice(pairs, i - CUT_REACH, 2 * CUT_REACH + 1))))
-
-    def lines(words: Column, pairs: Column) -> Column:
-        ends = F.filter(F.sequence(F.lit(CUT_REACH + 1), F.size(words) - CUT_REACH - 1), lambda i: lowest(pairs, i))
-        return F.transform(F.array(F.concat(F.array(F.lit(0)), ends, F.array(F.size(words)))), lambda at: F.transform(
-            F.slice(at, 2, F.size(at) - 1), lambda end, k: F.array_join(
-                F.slice(words, F.get(at, k) + 1, end - F.get(at, k)), "")))[0]
-    words = F.regexp_extract_all(sentence, F.lit(r"\s*+\S++(?:\s++\z)?+"), F.lit(0))
-    hashed = F.transform(F.array(words), lambda w: F.struct(
-        w.alias("words"), F.transform(w, lambda word, i: F.xxhash64(word, F.get(w, i + 1))).alias("pairs")))
-    return F.transform(hashed, lambda s: lines(s["words"], s["pairs"]))[0]
-
-
-def _text_lines(text: Column) -> Column:
-    """The lines of a text, each with the white space before it; joined, they are the text."""
-    word_in_line = r"\S++(?<![.!?])[^\S\n]++(?=\S)"
-    sentences = F.regexp_extract_all(text, F.lit(rf"\s*+(?:{word_in_line})*+\S++(?:\s++\z)?+"), F.lit(0))
-    return F.flatten(F.transform(sentences, lambda s: F.when(
-        s.rlike(rf"^\s*+(?:\S++\s++){{{LINE_WORDS}}}\S"), _cut(s)).otherwise(F.array(s))))
-
-
-def _windows(lines: Column, n: int) -> Column:
-    """Place and hash of every window of ``n`` lines.
-
-    The hash has 80 bits: in 10^12 windows, about one pair agrees by chance.
+    blank = np.concatenate([[True], _IS_BLANK[data], [True]])
+    starts, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+    if not len(starts):
+        return starts, ends, np.zeros(0, np.uint64)
+    words = _word_hashes(data, starts, ends)
+    breaks = np.flatnonzero(data == 10)
+    last = np.isin(data[ends - 1], list(b".!?")) | np.append(
+        np.searchsorted(breaks, ends[:-1]) < np.searchsorted(breaks, starts[1:]), True)
+
+    sentence_ends = np.flatnonzero(last)
+    length = np.diff(sentence_ends, prepend=-1)
+    before = np.arange(len(words)) - np.repeat(sentence_ends - length, length)  # words up to this one
+    length = np.repeat(length, length)
+    pairs = _mixed(words + np.uint64(3) * np.append(words[1:], np.uint64(0)))
+    lowest = np.ones(len(pairs), dtype=bool)
+    for step in range(1, CUT_REACH + 1):
+        lowest[:-step] &= pairs[:-step] <= pairs[step:]
+        lowest[step:] &= pairs[step:] <= pairs[:-step]
+    last |= (length > LINE_WORDS) & (before > CUT_REACH) & (before < length - CUT_REACH) & lowest
+
+    line_ends = np.flatnonzero(last)
+    length = np.diff(line_ends, prepend=-1)
+    return starts[line_ends - length + 1], ends[line_ends], _mixed(_sums(words, length, 2))
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary())):
+            ids.append(key)
+            texts.append(text.as_py())
+            size += len(texts[-1])
+            if size >= PORTION_BYTES:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def _windows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Every window of ``n`` lines: its place, the bytes it covers and its hash.
+
+    The bytes begin after the line before the window. The hash has 80 bits: in
+    10^12 windows, about one pair agrees by chance.
     """
-    def window(i: Column) -> Column:
-        parts = [F.element_at(lines, i + k) for k in range(1, n + 1)]
-        return F.struct(i.alias("place"), F.xxhash64(F.lit(0), *parts).alias("h1"),
-                        F.shiftright(F.xxhash64(F.lit(1), *parts), 48).cast("smallint").alias("h2"))
-    return F.when(F.size(lines) >= n, F.transform(F.sequence(F.lit(0), F.size(lines) - n), window))
+    for ids, texts in _portions(batches):
+        starts, ends, lines = text_lines(np.frombuffer(b"\n".join(texts), np.uint8))
+        sizes = np.array([len(t) + 1 for t in texts])
+        text_starts = np.cumsum(sizes) - sizes
+        owner = np.searchsorted(text_starts, starts, "right") - 1
+        count = max(0, len(lines) - n + 1)
+        first = np.flatnonzero(owner[:count] == owner[n - 1:]) if count else np.zeros(0, np.int64)
+        h1, h2 = np.zeros(len(first), np.uint64), np.ones(len(first), np.uint64)
+        for k in range(n):
+            h1 = _mixed(h1 * np.uint64(5) + lines[first + k])
+            h2 = _mixed(h2 * np.uint64(7) + (lines[first + k] ^ np.uint64(0x9E3779B97F4A7C15)))
+        owner_of, origin = owner[first], text_starts[owner[first]]
+        opens = np.where((first > 0) & (owner[first - 1] == owner_of), ends[first - 1], origin) - origin
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()).take(pa.array(owner_of)),
+             pa.array((first - np.searchsorted(owner, owner_of)).astype(np.int32)), pa.array(opens.astype(np.int32)),
+             pa.array((ends[first + n - 1] - origin).astype(np.int32)), pa.array(h1.view(np.int64)),
+             pa.array((h2 >> np.uint64(48)).astype(np.uint16).view(np.int16))],
+            names=["doc_id", "place", "start", "end", "h1", "h2"])
 
 
 def repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """Line ranges to remove: doc_id, first, last (places among the document's lines).
+    """Ranges to remove: doc_id, start and end (bytes of the text), and n, the lines in it.
 
     Overlapping and touching windows of a document are merged into one range.
     """
-    windows = stored(docs.where(F.col("doc_id").isNotNull())
-                     .select("doc_id", F.transform(_text_lines(plain_text()), lambda line: F.trim(line, F.lit(_BLANKS)))
-                             .alias("lines"))
-                     .select("doc_id", F.explode(_windows(F.col("lines"), window_lines)).alias("w"))
-                     .select("doc_id", "w.*"), "line-windows")
-    kept = (windows.groupBy("h1", "h2")
-            .agg(F.min(F.struct("doc_id", "place")).alias("keep"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).select("h1", "h2", "keep"))
+    ship_package(docs.sparkSession)
+    windows = stored(docs.where(F.col("doc_id").isNotNull()).select("doc_id", plain_text().alias("text")).mapInArrow(
+        lambda batches: _windows(batches, window_lines),
+        "doc_id bigint, place int, start int, end int, h1 bigint, h2 smallint"), "line-windows")
+    # Written down, so that the join with a very common window can be split over tasks.
+    kept = stored(windows.groupBy("h1", "h2")
+                  .agg(F.min(F.struct("doc_id", "place")).alias("keep"), F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") > 1).select("h1", "h2", "keep"), "repeated-windows")
     later = (windows.join(kept, ["h1", "h2"]).where(F.struct("doc_id", "place") > F.col("keep"))
-             .select("doc_id", "place"))
+             .select("doc_id", "place", "start", "end"))
     by_place = Window.partitionBy("doc_id").orderBy("place")
     starts = F.coalesce(F.col("place") - F.lag("place").over(by_place) > window_lines, F.lit(True))
     return (later.withColumn("_new", starts.cast("int")).withColumn("_range", F.sum("_new").over(by_place))
             .groupBy("doc_id", "_range")
-            .agg(F.min("place").alias("first"), (F.max("place") + window_lines - 1).alias("last")))
-
-
-def _without(lines: Column, gone: Column) -> Column:
-    """The text without ranges of its lines; what stood on different lines stays apart."""
-    def breaks(r: Column) -> Column:
-        inside = F.slice(lines, r["first"] + 1, r["last"] - r["first"] + 1)
-        return ((r["first"] > 0) & (r["last"] + 1 < F.size(lines)) & F.exists(inside, lambda x: F.contains(x, F.lit("\n")))
-                & ~F.contains(F.get(lines, r["last"] + 1), F.lit("\n")))
-    left = F.transform(lines, lambda line, i: F.when(
-        ~F.exists(gone, lambda r: (r["first"] <= i) & (i <= r["last"])), line)
-        .when(F.exists(gone, lambda r: (r["first"] == i) & breaks(r)), "\n").otherwise(""))
-    text = F.array_join(left, "")
-    return F.when(F.exists(gone, lambda r: r["first"] == 0), F.ltrim(text, F.lit(_BLANKS))).otherwise(text)
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max("place") - F.min("place") + window_lines).alias("n")))
+
+
+def cut_out(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
+    """The text without ranges of its bytes; what stood on different lines stays apart."""
+    parts, at = [], 0
+    for start, end in sorted(ranges):
+        parts.append(text[at:start])
+        rest = text[end:]
+        gap = rest[:len(rest) - len(rest.lstrip(_BLANKS))]
+        if start and len(gap) < len(rest) and b"\n" in text[start:end] and b"\n" not in gap:
+            parts.append(b"\n")
+        at = end
+    parts.append(text[at:])
+    whole = b"".join(parts)
+    return whole.lstrip(_BLANKS) if any(start == 0 for start, _ in ranges) else whole
+
+
+def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch["text"].to_pylist()
+        removed = [0] * len(texts)
+        for i, gone in enumerate(batch["gone"].to_pylist()):
+            if gone:
+                texts[i] = cut_out(texts[i].encode("utf-8"), [(r["start"], r["end"]) for r in gone]).decode("utf-8")
+                removed[i] = sum(r["n"] for r in gone)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), pa.array(removed, pa.int32())],
+                                         names=["doc_id", "text", "n_removed"])
 
 
 def without_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """Every document without its repeated passages: doc_id, text, n_lines, n_removed.
+    """Every document without its repeated passages: doc_id, text and n_removed, the lines taken out.
 
-    Lines are compared without surrounding white space; blank lines don't
-    count and go with the passage they stand in. Documents of fewer lines than
-    a window, without text or without an id come back unchanged (a null text
-    as an empty one). Rows that repeat an id count as one document.
+    White space around and between words does not count in comparisons, nor do
+    blank lines; they go with the passage they stand in. Documents of fewer
+    lines than a window, without text or without an id come back unchanged (a
+    null text as an empty one). Other columns are dropped. Rows that repeat an
+    id count as one document.
     """
     ranges = (repeated_lines(docs, window_lines).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("first", "last")).alias("gone")))
-    joined = (docs.select("doc_id", plain_text().alias("text")).join(ranges, "doc_id", "left")
-              .select("doc_id", "text", "gone", _text_lines(F.col("text")).alias("lines")))
-    return joined.select(
-        "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("lines"), F.col("gone"))).alias("text"),
-        F.size("lines").alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.aggregate(
-            "gone", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)).alias("n_removed"))
+              .agg(F.collect_list(F.struct("start", "end", "n")).alias("gone")))
+    joined = docs.select("doc_id", plain_text().alias("text")).join(ranges, "doc_id", "left")
+    return joined.mapInArrow(_cleaned, "doc_id bigint, text string, n_removed int")
 
 
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -259,6 +259,13 @@ def test_word_encoder_equals_the_tokenizer():
             assert list(ids[starts[k]:starts[k + 1]]) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def lines_of(text: str) -> list[bytes]:
+    """Each line of a text with the white space before it."""
+    data = text.encode()
+    _, ends, _ = line_dedup.text_lines(np.frombuffer(data, np.uint8))
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def test_repeated_passages_go_and_single_lines_stay(spark, docs, empty):
     a, b, c, d, e = (prose(s, 12).replace(".", "") for s in range(20, 25))
     rows = [(1, f"{a}\n{b}\n{c}\n{d}"), (2, f"x\n{a}\n\n{b}\n{c}\n{d}\ny"), (3, f"{a}\n{e}\n{b}"), (4, f"{a}\n{b}"),
@@ -276,8 +283,7 @@ def test_repeated_passages_go_and_single_lines_stay(spark, docs, empty):
     assert [got[i]["text"] for i in range(1, 7)] == [
         rows[0][1], "Three. Four.\nFive.", "Six.\n Seven.", "Eight.", f"Nine. {a}. {b}! Ten.", " \n \t"]
     assert line_dedup.without_repeated_lines(empty).count() == 0
-    lines = docs.select("text", F.array_join(line_dedup._text_lines(F.col("text")), "").alias("again"))
-    assert all(r["again"] == r["text"] for r in lines.where("trim(text) > ' '").collect() if r["text"].strip())
+    assert all(b"".join(lines_of(t)).split() == t.encode().split() for t in TEXTS if t)
     assert set(by_id(line_dedup.without_repeated_lines(docs))) == {*range(len(TEXTS)), None}
 
 
@@ -287,11 +293,35 @@ def test_repeated_passages_go_whatever_stands_before_them(spark):
     got = by_id(line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
     assert got[0]["text"] == passage
     assert all(len(got[i]["text"].split()) < i + 9 + 60 for i in range(1, 16))
-    endless = " ".join(f"w{i}" for i in range(100_000))
-    long = spark.createDataFrame([(1, endless), (2, "same " * 1000)], "doc_id bigint, text string")
-    lines = long.select("text", line_dedup._text_lines(F.col("text")).alias("lines")).collect()
-    assert all("".join(r["lines"]) == r["text"] for r in lines)
-    assert max(len(line.split()) for r in lines for line in r["lines"]) < 60
+    for long in (" ".join(f"w{i}" for i in range(100_000)), "same " * 1000):
+        lines = lines_of(long)
+        assert b"".join(lines).split() == long.encode().split()
+        assert max(len(line.split()) for line in lines) < 60
+
+
+def test_repeated_passages_as_in_a_plain_search(spark):
+    """Made-up texts of short sentences that share passages, against a search by the words themselves."""
+    rng = random.Random(5)
+    sentences = [" ".join(rng.choices("red sky over old harbour while boats wait for rain".split(), k=rng.randint(1, 9)))
+                 + rng.choice(".!?") for _ in range(40)]
+    passages = [rng.choices(sentences, k=rng.randint(3, 7)) for _ in range(6)]
+    rows = []
+    for i in range(60):
+        parts = [s for _ in range(rng.randint(0, 6)) for s in (rng.choice(passages) if rng.random() < 0.4 else
+                                                               [rng.choice(sentences), f"number {rng.random()}."])]
+        rows.append((i, "".join(p + rng.choice([" ", "\n", "  ", " \n\n"]) for p in parts)))
+    places: dict[tuple, tuple[int, int]] = {}
+    expected = {}
+    for i, text in rows:
+        lines = [line.split() for line in re.split(r"(?<=[.!?])\s+|\n", text) if line.strip()]
+        gone = set()
+        for at in range(len(lines) - 2):
+            if places.setdefault(tuple(map(tuple, lines[at:at + 3])), (i, at)) != (i, at):
+                gone |= {at, at + 1, at + 2}
+        expected[i] = ([w for at, line in enumerate(lines) if at not in gone for w in line], len(gone))
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4))
+    assert {r["doc_id"]: (r["text"].split(), r["n_removed"]) for r in got.collect()} == expected
+    assert sum(n for _, n in expected.values()) > 100
 
 
 def test_fingerprint_likeness_follows_weighted_jaccard(spark, docs, empty):
