@@ -16,15 +16,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, job: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and return the stored table.
 
     Later steps read the files instead of recomputing the rows, and a lost
-    executor costs nothing but the reads it had under way.
+    executor costs nothing but the reads it had under way. With
+    ``free_shuffles`` Spark deletes what the job shuffled as soon as the table
+    is written; ``df`` itself must then not be used again.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    if free_shuffles:
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if free_shuffles:
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def plain_text(column: str = "text") -> Column:

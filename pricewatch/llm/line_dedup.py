@@ -145,7 +145,7 @@ def repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFra
     # Written down, so that the join with a very common window can be split over tasks.
     kept = stored(windows.groupBy("h1", "h2")
                   .agg(F.min(F.struct("doc_id", "place")).alias("keep"), F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") > 1).select("h1", "h2", "keep"), "repeated-windows")
+                  .where(F.col("n") > 1).select("h1", "h2", "keep"), "repeated-windows", free_shuffles=True)
     later = (windows.join(kept, ["h1", "h2"]).where(F.struct("doc_id", "place") > F.col("keep"))
              .select("doc_id", "place", "start", "end"))
     by_place = Window.partitionBy("doc_id").orderBy("place")
@@ -192,8 +192,8 @@ def without_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     null text as an empty one). Other columns are dropped. Rows that repeat an
     id count as one document.
     """
-    ranges = (repeated_lines(docs, window_lines).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "end", "n")).alias("gone")))
+    ranges = stored(repeated_lines(docs, window_lines).groupBy("doc_id")
+                    .agg(F.collect_list(F.struct("start", "end", "n")).alias("gone")), "repeated-ranges", free_shuffles=True)
     joined = docs.select("doc_id", plain_text().alias("text")).join(ranges, "doc_id", "left")
     return joined.mapInArrow(_cleaned, "doc_id bigint, text string, n_removed int")
 
