@@ -41,6 +41,7 @@ NO_LANG = "und"
 PORTION_BYTES = 8 << 20
 RANGE_BYTES = 32 << 20
 SAMPLES_PER_RANGE = 40
+SAMPLE_CHARS = 200
 MOST_RANGES = 20_000
 
 # One table lowers A-Z and turns all marks that end a piece into line feeds.
@@ -205,18 +206,16 @@ def _ranges(texts: DataFrame, words: int) -> dict[str, tuple[int, list[tuple[byt
     They come from a bounded sample of suffixes and decide only where a suffix
     is counted. Returns the number of the first range and the bounds by language.
     """
-    size = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
-    ranges = min(MOST_RANGES, math.ceil((size[0] or 0) / RANGE_BYTES))
+    size, chars = texts.agg(F.sum(F.octet_length("text")), F.sum(F.char_length("text"))).first()
+    ranges = min(MOST_RANGES, math.ceil((size or 0) / RANGE_BYTES))
     if ranges < 2:
         return {}
-    wanted = SAMPLES_PER_RANGE * ranges
-    # A few places of each sampled text, in proportion to its length.
-    every = max(1, size[0] // (4 * wanted))
-    places = F.sequence(F.lit(0), F.floor((F.octet_length("text") + F.pmod(F.xxhash64("text"), F.lit(every))) / every)
-                        .cast("int"))
-    around = F.explode(F.transform(places, lambda i: F.substring("text", (i * every + 1).cast("int"), F.lit(400))))
-    sample = (texts.select("lang", around.alias("part")).where(F.col("part") != "")
-              .orderBy(F.xxhash64("part")).limit(wanted).collect())
+    # One place in every so many characters of all texts, wherever the first one falls.
+    every = max(1, chars // (SAMPLES_PER_RANGE * ranges))
+    first = F.pmod(F.xxhash64("text"), F.lit(every))
+    places = F.when(first < F.char_length("text"), F.sequence(first, F.char_length("text") - F.lit(1).cast("bigint"), F.lit(every)))
+    sample = texts.select("lang", F.explode(places).alias("at"), "text").select(
+        "lang", F.substring("text", (F.col("at") + 1).cast("int"), F.lit(SAMPLE_CHARS)).alias("part")).collect()
     found: dict[str, list[tuple[bytes, ...]]] = {}
     for row in sample:
         pieces = row["part"].encode("utf-8").translate(_PLAIN).partition(b" ")[2].split(b"\n")

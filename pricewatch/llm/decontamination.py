@@ -115,13 +115,13 @@ class Finder:
         return best
 
 
-def item_blocks(benchmark: DataFrame, min_chars: int = MIN_CHARS,
-                block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
+def item_blocks(benchmark: DataFrame, min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS,
+                min_words: int = MIN_WORDS) -> Iterator[list[tuple[int, str]]]:
     """Benchmark items in blocks of bounded size, each small enough to send to every executor."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").where(F.length("text") > 0).distinct().toLocalIterator():
         text = folded(row["text"]).strip()
-        if not text or len(text) < min_chars and len(text.split()) < MIN_WORDS:
+        if not text or len(text) < min_chars and len(text.split()) < min_words:
             continue
         block.append((row["item_id"], text))
         size += len(text)
@@ -147,20 +147,22 @@ def matches_in(text: Column, items: list[tuple[int, str]], spark: SparkSession,
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
-               min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+               min_chars: int = MIN_CHARS, block_chars: int = BLOCK_CHARS, min_words: int = MIN_WORDS) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, distance, start, end.
 
     A copy may differ by ``error_rate`` edits per character; letter case and
     the kind of white space don't count. One row per document and item, for
     the closest copy; start and end are character positions, end exclusive.
     Items under ``min_chars`` characters must stand there without edits, as
-    whole words; those of one or two words can't tell a leak from chance and
-    are never reported. Null and empty texts hold nothing. Items are
-    looked for in blocks, each in one pass over the documents.
+    whole words. Such short items are left out if they have fewer than
+    ``min_words`` words, since one or two words can't tell a leak from chance;
+    with ``min_words=1`` they are looked for too. Null and empty texts hold
+    nothing. Items are looked for in blocks, each in one pass over the
+    documents. Other columns are ignored and repeated rows each report.
     """
     spark = docs.sparkSession
     found = None
-    for block in item_blocks(benchmark, min_chars, block_chars):
+    for block in item_blocks(benchmark, min_chars, block_chars, min_words):
         part = (docs.select("doc_id", F.explode(matches_in(F.col("text"), block, spark, error_rate, min_chars)).alias("m"))
                 .select("doc_id", "m.*"))
         found = part if found is None else found.union(part)
@@ -172,8 +174,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     spark = docs.sparkSession
-    limits = {k: options[k] for k in ("min_chars", "block_chars") if k in options}
-    options.pop("block_chars", None)
+    limits = {k: options[k] for k in ("min_chars", "block_chars", "min_words") if k in options}
+    options = {k: v for k, v in options.items() if k not in ("block_chars", "min_words")}
     for block in item_blocks(benchmark, **limits):
         docs = (docs.select(F.struct("*").alias("row"), matches_in(F.col("text"), block, spark, **options).alias("m"))
                 .where(F.size("m") == 0).select("row.*"))

@@ -6,7 +6,7 @@ text to tags is smoothed with a Gaussian over neighbouring lines; runs of
 lines that rise above a threshold are the content. Lines inside menus,
 headers, footers, sidebars, notices, adverts, forms and comments are left out
 and end a run, unless the text goes on in the same part of the page. A marked
-article is one run.
+article is one run, with the text of the main part around it.
 """
 
 from __future__ import annotations
@@ -58,6 +58,7 @@ class PageLines(HTMLParser):
         self.runs: dict[int, int] = {}
         self.skipping = self.marked = self.freed = self.articles = self.parts = self.tags = 0
         self.parted = False
+        self.led: set[int] = set()
         self.text: list[str] = []
 
     def end_line(self) -> None:
@@ -99,11 +100,21 @@ class PageLines(HTMLParser):
         self.freed += freed if tag == "article" else 0
         self.articles += article
         part = self.open[-1][3] if self.open else 0
-        if article or tag in PARTS and not self.articles:
+        if tag == "article" and self._leads(part):
+            self.led.add(part)
+        elif article or tag in PARTS and not self.articles:
             self.parts += 1
             part = self.parts
         self.open.append((tag, skipped, article, part, marked - freed))
 
+    def _leads(self, part: int) -> bool:
+        """Whether an article that opens here is the first of the main part around it.
+
+        Its title or lead may stand in the main part, so the two share a run.
+        """
+        around = next((tag for tag, _, article, _, _ in reversed(self.open) if article), None)
+        return around == "main" and part not in self.led and not (self.skipping or self.marked or self.freed)
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in EMPTY:

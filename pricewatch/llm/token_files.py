@@ -15,6 +15,7 @@ their frames alone. Files hold ascending, disjoint ranges of document ids.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -40,6 +41,8 @@ from pricewatch.session import run_folder, ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+# How the default tokenizer splits texts: endings after an apostrophe, letters, single digits, signs.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 IDS_MAGIC, SEEK_MAGIC, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CACHED_WORDS = 600_000
 TEXT_BYTES_AT_ONCE = 16_000_000
@@ -115,10 +118,38 @@ class WordEncoder:
         return table[places], np.concatenate([[0], after])[offsets - offsets[0]]
 
 
+class TextEncoder:
+    """Encodes whole texts, with any tokenizer."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, one after another, and where each text starts."""
+        plain = pc.fill_null(texts.cast(pa.string()), "").to_pylist()
+        ids = [np.array(coded.ids, f"<u{self.width}")
+               for coded in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, f"<u{self.width}"), *ids]), np.cumsum([0, *map(len, ids)])
+
+
+def encodes_words_apart(tokenizer_json: str) -> bool:
+    """Whether a tokenizer is of the kind that ``WordEncoder`` stands for.
+
+    It must lower-case and split by the pattern of words, digits and signs that
+    ``WORD_PATTERN`` gives, so that no token crosses white space.
+    """
+    parts = json.loads(tokenizer_json)
+    steps = [step["type"] for step in (parts.get("normalizer") or {}).get("normalizers", ())]
+    splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers", ())
+    return steps == ["NFC", "Replace", "Lowercase"] and [s.get("pattern") for s in splits] == [{"Regex": WORD_PATTERN}, None]
+
+
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(tokenizer_json: str) -> WordEncoder | TextEncoder:
     """The encoder of this worker process, which serves many partitions in turn."""
-    return WordEncoder(tokenizer_json)
+    return (WordEncoder if encodes_words_apart(tokenizer_json) else TextEncoder)(tokenizer_json)
 
 
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str,

@@ -259,6 +259,35 @@ def test_word_encoder_equals_the_tokenizer():
             assert list(ids[starts[k]:starts[k + 1]]) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_any_tokenizer_gives_its_own_ids(docs):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    texts = ["It's  A.B.\n\nEnd of it ...", "", None, "Ünïcode 12345", prose(6, 50)]
+    for name, apart in (("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)):
+        definition = token_files.tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        assert token_files.encodes_words_apart(definition) == apart
+        ids, starts = token_files._encoder(definition).encode(pa.array(texts))
+        whole = Tokenizer.from_str(definition)
+        assert [list(ids[a:b]) for a, b in zip(starts, starts[1:])] == [
+            whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_text_around_the_article_of_a_main_part_stays():
+    long = "<p>" + "Many words of the article itself stand here. " * 8 + "</p>"
+    page = ("<body><nav><a>Menu</a></nav><main><h1>The title</h1><p>A lead.</p><p>By A. Writer</p>"
+            f"<div class='ad'>Buy</div><article>{long}{long}</article></main></body>")
+    blocks = html_text.main_text(page).split("\n\n")
+    assert blocks[:3] == ["The title", "A lead.", "By A. Writer"] and len(blocks) == 5
+
+
+def test_items_of_one_word_are_found_on_demand(spark):
+    docs = spark.createDataFrame([(1, "say xylophone now"), (2, "xylophones")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, "Xylophone")], "item_id bigint, text string")
+    assert decontamination.find_leaks(docs, items).count() == 0
+    assert [r["doc_id"] for r in decontamination.find_leaks(docs, items, min_words=1).collect()] == [1]
+    assert [r["doc_id"] for r in decontamination.clean_documents(docs, items, min_words=1).collect()] == [2]
+
+
 def lines_of(text: str) -> list[bytes]:
     """Each line of a text with the white space before it."""
     data = text.encode()
