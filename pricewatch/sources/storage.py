@@ -56,6 +56,12 @@ def _read_if_exists(spark: SparkSession, path: str, fmt: str,
         raise
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote, on whatever file system it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -65,12 +71,18 @@ class VersionedTable:
 
     A version is published by appending its line to the manifest after the
     snapshot is fully written; readers take the highest published version.
+
+    With ``keep`` only that many of the versions published through this object
+    stay; older ones are deleted once a newer one is out. Versions of earlier
+    runs are never touched.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keep = keep
+        self._published: list[str] = []
         self.manifest_path = f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
@@ -135,6 +147,9 @@ class VersionedTable:
         written = self.write(table, version)
         self.check(written, baseline)
         self.mark_published(version)
+        self._published.append(self.snapshot_path(version))
+        while self.keep and len(self._published) > self.keep:
+            delete_folder(self.spark, self._published.pop(0))
         return written
 
 

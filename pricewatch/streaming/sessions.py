@@ -3,8 +3,9 @@
 One dialog state per user lives in the state store (``applyInPandasWithState``):
 the step reached, the ``/find`` that opened it, the budget and the brand.
 Each micro-batch's events of a user are applied in ``seq`` order; a completed
-request is emitted once and the user's state is cleared. Events delivered
-twice are dropped by ``seq`` before they reach the dialog.
+request is emitted once and the user's state is cleared. Events that no
+dialog step can use are left out first; of the others, those delivered twice
+are dropped by ``seq`` before they reach the dialog.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.text import is_ascii_digits
+from ..plans.sessions import is_find
 from ..session import store_folder, ship_package
 from .common import run_available, table_stream
 
@@ -53,6 +57,12 @@ def _button(payload: str) -> str:
     return parts[1] if len(parts) > 1 else ""
 
 
+def may_advance(kind: Column, payload: Column) -> Column:
+    """Whether some dialog step could use the event: ``/find``, a number, a brand or memory button."""
+    return (is_find(kind, payload) | ((kind == "message") & is_ascii_digits(payload))
+            | ((kind == "callback") & (payload.startswith("brand_") | payload.startswith("vram_"))))
+
+
 def advance(state: tuple | None, kind: str, payload: str | None, seq: int, ts) -> tuple:
     """Apply one event to a dialog state; returns (new_state, completed_row_or_None)."""
     step, find_seq, max_price, brand = state if state else ("none", None, None, None)
@@ -96,7 +106,7 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 def start_sessions(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Emit each completed guided search once into the Parquet ``sink``."""
     ship_package(events.sparkSession)
-    unique = (events.dropDuplicates(["seq"])
+    unique = (events.where(may_advance(F.col("kind"), F.col("payload"))).dropDuplicates(["seq"])
               .select("user_id", "kind", "payload", "seq", "ts"))
     completed = unique.groupBy("user_id").applyInPandasWithState(
         _fold, COMPLETED, DIALOG_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -85,6 +86,43 @@ def test_latest_prices_stream(spark, odd):
     assert rows(got) == rows(common.latest_prices(ph))
 
 
+def test_old_versions_of_a_run_go_and_those_of_others_stay(spark):
+    root = folder(spark, "versions")
+    one = spark.range(1).select(F.lit(7).alias("x"))
+    VersionedTable(spark, root).publish(one, 1)
+    table = VersionedTable(spark, root, keep=2)
+    for version in range(2, 6):
+        table.publish(one, version)
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{root}/snapshot=*")) == [
+        "snapshot=1", "snapshot=4", "snapshot=5"]
+    assert table.read().count() == 1
+
+
+def test_a_late_sighting_adds_findings_and_rewrites_none(spark):
+    root, source = folder(spark, "late"), folder(spark, "source")
+    products = spark.createDataFrame([(1, "card", "link")], "product_id bigint, product_name string, link string")
+
+    def start():
+        stream = file_stream(spark, source, SCHEMAS["price_history"], max_files_per_trigger=1)
+        return s_prices.start_price_drops(stream, products, root, f"{root}/cp")
+
+    def send(*sightings):
+        sent = folder(spark, "sent")
+        (spark.createDataFrame([(1, price, dt.datetime(2025, 7, day, tzinfo=dt.timezone.utc), seq)
+                                for seq, day, price in sightings], SCHEMAS["price_history"])
+         .coalesce(1).write.parquet(sent))
+        os.makedirs(source, exist_ok=True)
+        deliver(glob.glob(f"{sent}/part-*.parquet")[0], source)
+        run_available(start())
+
+    send((1, 1, 100), (4, 4, 80), (5, 5, 70))
+    before = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{root}/drops/*/*/*/part-*")}
+    assert rows(s_prices.read_price_drops(spark, root).select("seq", "discount")) == [(4, 20), (5, 10)]
+    send((2, 2, 60))        # the sighting after it is no drop any more
+    assert rows(s_prices.read_price_drops(spark, root).select("seq", "discount")) == [(2, 40), (5, 10)]
+    assert before and all(os.stat(p).st_mtime_ns == t for p, t in before.items())
+
+
 def test_market_stats_stream(spark, odd):
     t = Tables(spark, odd)
     files = split_files(spark, t.price_history, 4, "product_id")
@@ -109,7 +147,7 @@ def test_price_drops_stream_repairs_late_rows(spark, odd):
         return s_prices.start_price_drops(stream, t.products, root, f"{root}/cp")
 
     two_runs(spark, files, start)
-    got = VersionedTable(spark, f"{root}/drops", s_prices.DROPS).read()
+    got = s_prices.read_price_drops(spark, root)
     want = (common.drops(common.price_changes(t.price_history))
             .join(t.products.select("product_id"), "product_id", "left_semi")
             .select("seq", "product_id", "old_price", F.col("price").alias("current_price"),
@@ -127,14 +165,15 @@ def test_price_drops_in_time_order_read_no_history(spark, odd, monkeypatch):
     def refuse(self):
         raise AssertionError("the stored history was read")
 
-    monkeypatch.setattr(s_prices.HistoryStore, "read", refuse)
 
     def start(source):
         stream = file_stream(spark, source, SCHEMAS["price_history"], max_files_per_trigger=1)
         return s_prices.start_price_drops(stream, t.products, root, f"{root}/cp")
 
-    two_runs(spark, sorted(glob.glob(f"{out}/part-*.parquet")), start)
-    got = VersionedTable(spark, f"{root}/drops", s_prices.DROPS).read()
+    with monkeypatch.context() as patch:
+        patch.setattr(s_prices.HistoryStore, "read", refuse)
+        two_runs(spark, sorted(glob.glob(f"{out}/part-*.parquet")), start)
+    got = s_prices.read_price_drops(spark, root)
     want = (common.drops(common.price_changes(history))
             .join(t.products.select("product_id"), "product_id", "left_semi"))
     assert rows(got.select("seq", "old_price", "discount")) == rows(want.select("seq", "old_price", "discount"))
