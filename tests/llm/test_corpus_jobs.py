@@ -6,9 +6,11 @@ All texts here are made up for the tests, personal data and card numbers too.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import struct
 import zlib
 from collections import Counter
 
@@ -19,6 +21,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pricewatch.llm import (decontamination, html_text, line_dedup, mixing, personal_data, quality, sharding, simhash,
                             token_files, weighted_sampling)
 from pricewatch.llm.components import connected_components
@@ -67,6 +70,24 @@ def test_shards_have_gapless_slots_and_grow_only_into_the_new_one(docs, empty):
     assert sharding.place(empty, sharding.shard_tree(24)).count() == 0
 
 
+def number_hash(number: int, seed: int) -> int:
+    return xxhash.xxh64_intdigest(struct.pack("<q", number), seed=seed)
+
+
+def test_shards_as_in_a_plain_descent(spark):
+    def shard(doc_id: int, node: sharding.Node) -> int:
+        while node.shard is None:
+            draws = [(-math.log(((number_hash(doc_id, xxhash.xxh64_intdigest(c.name.encode(), seed=42)) >> 11) + 0.5) / 2 ** 53)
+                      / c.weight, i) for i, c in enumerate(node.children)]
+            node = node.children[min(draws)[1]]
+        return node.shard
+
+    small, grown = sharding.shard_tree(24), sharding.shard_tree(25)
+    rows = sharding.place(spark.range(-50, 950).select(F.col("id").alias("doc_id"), F.lit("t").alias("text")), small, grown)
+    for r in rows.collect():
+        assert (r["shard"], r["grown_shard"]) == (shard(r["doc_id"], small), shard(r["doc_id"], grown))
+
+
 def test_a_changed_weight_moves_documents_only_through_its_subtree(spark):
     ids = spark.range(4000).select("id")
     tree = sharding.shard_tree(24)
@@ -96,6 +117,22 @@ def test_mix_meets_targets_and_caps(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_the_mix_takes_what_a_plain_walk_takes(spark):
+    sizes = {i: i * 7 % 23 for i in range(400)}
+    rows = [(i, "w " * n, "a" if i % 3 else "b" if i % 2 else None) for i, n in sizes.items()]
+    taken = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert len(taken) == len(rows)
+    seed = xxhash.xxh64_intdigest(struct.pack("<i", 17), seed=42)
+    for source in ("a", "b", None):
+        members = sorted((r for r in taken if r["source"] == source), key=lambda r: number_hash(r["doc_id"], seed))
+        total = sum(sizes[r["doc_id"]] for r in members)
+        passes, left = divmod(math.floor(members[0]["target"] + 0.5), total)
+        for r in members:
+            size = sizes[r["doc_id"]]
+            assert (r["size"], r["source_size"], r["taken"]) == (size, total, passes * size + min(size, left))
+            left -= min(size, left)
+
+
 def test_source_targets_share_what_caps_cut_off(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, size bigint")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
@@ -446,3 +483,21 @@ def test_marked_names_hide_neither_articles_nor_their_sections():
     for name in ("ad", "ad-slot", "post-comments", "comment-list", "site-header", "share-buttons", "x related"):
         other = f"<div class='{name}'><p>Something else.</p><article>A reader's words.</article></div>"
         assert html_text.main_text(f"<article>{story}{other}{story}</article>{other}") == f"{text}\n\n{text}"
+
+
+def test_every_stage_of_the_pipeline_takes_effect(spark, sf0001):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    written = corpus_pipeline.run(spark, sf0001).orderBy("start").collect()
+    assert written and written[0]["start"] == 0
+    assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(written, written[1:]))
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    good = quality.good_documents(docs, spark, sf0001).checkpoint()
+    group = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(good).collect()}
+    kept = {r["doc_id"] for r in written}
+    assert kept <= group.keys()
+    assert len({group[i] for i in kept}) == len(kept)
+    benchmark = spark.read.parquet(f"{sf0001}/benchmark.parquet")
+    assert not kept & {r["doc_id"] for r in decontamination.find_leaks(good, benchmark).collect()}
+    copies = Counter(r["doc_id"] for r in written)
+    assert max(copies.values()) <= mixing.MOST_REPEATS
