@@ -1,9 +1,11 @@
 """Alerts for stored searches that found nothing: the first later sighting that fits.
 
 Time is cut into slots of a minute. For every filter the lowest price of each
-slot is kept, and of each group of 16 slots, 256 slots and so on: a tree over
+slot is kept, and of each group of 64 slots, 4,096 slots and so on: a tree over
 time. A request goes up the tree to the first later group with a price within its
 budget and down again to the slot, so it never meets the sightings in between.
+Every node lists the lowest prices of its at most 64 children, so a step is one
+lookup.
 """
 
 from __future__ import annotations
@@ -15,81 +17,76 @@ from ..functions.search import ANY_BRAND, ANY_VRAM, brand_label, vram_label
 from ..session import checkpoint_root
 from ..sources.tables import Tables
 from .common import priced
-from .past_offers import cheapest_at
-from .search import FILTER, REQUEST_VALIDATION_SQL, matching_filters, validate_requests
+from .past_offers import found_nothing
+from .search import FILTER, GROUP, REQUEST_VALIDATION_SQL, matching_filters, title_groups, validate_requests
 
 SLOT_US = 60_000_000
-FAN_OUT = 16
-LEVELS = 7              # 16^7 minutes are over five centuries
+FAN_OUT = 64
+LEVELS = 5              # 64^5 minutes are over two thousand years
 
 
 def _slot(time: Column) -> Column:
     return F.floor(F.unix_micros(time) / F.lit(SLOT_US)).cast("bigint")
 
 
-def _price_tree(sightings: DataFrame, matches: DataFrame) -> DataFrame:
-    """Lowest price per filter and node: ``level``, ``node``, ``parent``, ``low``.
+def _above(node: Column, levels: Column | int) -> Column:
+    """The node so many levels above."""
+    return F.floor(node / F.pow(F.lit(float(FAN_OUT)), levels)).cast("bigint")
 
-    Sightings are reduced to one price per product and slot before they meet
-    the filters; what no request of a filter can pay is left out.
-    """
-    cheapest = sightings.groupBy("product_id", _slot(F.col("observed_at")).alias("node")).agg(F.min("price").alias("price"))
-    slots = (cheapest.join(matches, "product_id").where(F.col("price") <= F.col("most"))
-             .groupBy(*FILTER, "node").agg(F.min("price").alias("low")).checkpoint())
-    tree = None
-    for level in range(LEVELS):
-        nodes = slots if not level else (
-            slots.groupBy(*FILTER, F.floor(F.col("node") / FAN_OUT ** level).cast("bigint").alias("node"))
-            .agg(F.min("low").alias("low")))
-        nodes = nodes.select(*FILTER, F.lit(level).alias("level"), "node",
-                             F.floor(F.col("node") / FAN_OUT).cast("bigint").alias("parent"), "low")
-        tree = nodes if tree is None else tree.union(nodes)
-    return tree.checkpoint()
+
+def _price_tree(slots: DataFrame) -> DataFrame:
+    """Nodes over the lowest prices of slots: ``level``, ``node`` and ``children`` in order of time."""
+    lows = (slots.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS))))
+            .withColumn("child", _above(F.col("node"), F.col("level") - 1))
+            .groupBy(*FILTER, "level", "child").agg(F.min("low").alias("low")))
+    return (lows.groupBy(*FILTER, "level", _above(F.col("child"), 1).alias("node"))
+            .agg(F.array_sort(F.collect_list(F.struct("child", "low"))).alias("children")))
 
 
 def _first_slot(requests: DataFrame, tree: DataFrame) -> DataFrame:
     """The first slot after each request's own that has a price within its budget."""
-    above = (requests.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-             .withColumn("own", F.floor(F.col("slot") / F.pow(F.lit(float(FAN_OUT)), F.col("level"))).cast("bigint"))
-             .withColumn("parent", F.floor(F.col("own") / FAN_OUT).cast("bigint")))
+    def first_child(later_than: Column | None = None) -> Column:
+        return F.get(F.filter("children", lambda c: (c["low"] <= F.col("max_price")) & (
+            F.lit(True) if later_than is None else c["child"] > later_than)), F.lit(0))["child"]
+
     keys = ["request_id", "max_price", *FILTER]
-    # Nodes of a lower level come earlier than those of a higher one.
-    at = (above.join(tree, [*FILTER, "level", "parent"])
-          .where((F.col("node") > F.col("own")) & (F.col("low") <= F.col("max_price")))
-          .groupBy(*keys).agg(F.min(F.struct("level", "node")).alias("at")).select(*keys, "at.*"))
+    # Children on a lower level come earlier than those on a higher one.
+    at = (requests.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS))))
+          .withColumn("node", _above(F.col("slot"), F.col("level")))
+          .join(tree, [*FILTER, "level", "node"])
+          .withColumn("node", first_child(_above(F.col("slot"), F.col("level") - 1))).where(F.col("node").isNotNull())
+          .groupBy(*keys).agg(F.min(F.struct((F.col("level") - 1).alias("level"), "node")).alias("at"))
+          .select(*keys, "at.*"))
     for level in range(LEVELS - 1, 0, -1):
-        children = tree.where(F.col("level") == level - 1).select(
-            *FILTER, F.col("parent").alias("node"), F.col("node").alias("child"), "low")
-        down = (at.where(F.col("level") == level).join(children, [*FILTER, "node"])
-                .where(F.col("low") <= F.col("max_price"))
-                .groupBy(*keys).agg(F.lit(level - 1).alias("level"), F.min("child").alias("node")))
-        at = at.where(F.col("level") < level).union(down)
+        at = (at.join(tree.where(F.col("level") == level), [*FILTER, "level", "node"], "left")
+              .select(*keys, F.when(F.col("level") == level, level - 1).otherwise(F.col("level")).alias("level"),
+                      F.coalesce(first_child(), F.col("node")).alias("node")))
     return at.select(*keys, F.col("node").alias("slot"))
 
 
-def first_fitting_sightings(requests: DataFrame, products: DataFrame, price_history: DataFrame) -> DataFrame:
+def first_fitting_sightings(requests: DataFrame, sightings: DataFrame, members: DataFrame,
+                            groups: DataFrame) -> DataFrame:
     """Each request's first sighting after ``requested_at`` that fits its budget and filter.
 
-    Returns request_id, product_id, price and observed_at; a request that is
-    never met gives no row.
+    ``members`` and ``groups`` say which products match which filters (see
+    ``title_groups``). Returns request_id, product_id, price and observed_at; a
+    request that is never met gives no row.
     """
-    sightings = priced(price_history).select("product_id", "price", "observed_at", "seq")
     budgets = requests.groupBy(*FILTER).agg(F.max("max_price").alias("most"))
-    # Only products that were ever cheap enough for some request are matched.
-    lowest = sightings.groupBy("product_id").agg(F.min("price").alias("lowest"))
-    payable = lowest.where(F.col("lowest") <= requests.agg(F.max("max_price")).scalar())
-    titled = products.select("product_id", "product_name").join(payable, "product_id")
-    matches = (matching_filters(titled, requests.select(*FILTER).distinct()).join(budgets, list(FILTER))
-               .where(F.col("lowest") <= F.col("most")).select("product_id", *FILTER, "most").checkpoint())
-    tree = _price_tree(sightings, matches)
+    payable = (sightings.where(F.col("price") <= requests.agg(F.max("max_price")).scalar())
+               .withColumn("slot", _slot(F.col("observed_at"))).join(members, "product_id"))
+    # Sightings are reduced to one price per group and slot before they meet the filters.
+    slots = (payable.groupBy(*GROUP, F.col("slot").alias("node")).agg(F.min("price").alias("price"))
+             .join(groups.join(budgets, list(FILTER)), list(GROUP)).where(F.col("price") <= F.col("most"))
+             .groupBy(*FILTER, "node").agg(F.min("price").alias("low")))
+    tree = _price_tree(slots).checkpoint()
 
     asked = requests.select("request_id", "max_price", *FILTER, _slot(F.col("requested_at")).alias("slot"))
-    slots = asked.unionByName(_first_slot(asked, tree)).join(
-        requests.select("request_id", "requested_at"), "request_id")
-    wanted = slots.select(*FILTER, "slot").distinct()
-    seen = (sightings.withColumn("slot", _slot(F.col("observed_at"))).join(matches, "product_id")
-            .where(F.col("price") <= F.col("most")).join(wanted, [*FILTER, "slot"], "left_semi"))
-    fitting = (slots.join(seen, [*FILTER, "slot"])
+    # A request's own slot may hold a later sighting too.
+    wanted = (asked.unionByName(_first_slot(asked, tree))
+              .join(requests.select("request_id", "requested_at"), "request_id")).checkpoint()
+    seen = (payable.join(wanted.select("slot").distinct(), "slot", "left_semi").join(groups, list(GROUP)))
+    fitting = (wanted.join(seen, [*FILTER, "slot"])
                .where((F.col("observed_at") > F.col("requested_at")) & (F.col("price") <= F.col("max_price"))))
     first = F.min_by(F.struct("product_id", "price", "observed_at"), F.struct("observed_at", "seq"))
     return fitting.groupBy("request_id").agg(first.alias("first")).select("request_id", "first.*")
@@ -102,12 +99,15 @@ def search_alerts(requests: DataFrame, products: DataFrame, price_history: DataF
     ``vram_label`` are the filters as a message shows them.
     """
     checkpoint_root(requests.sparkSession)
-    checked = (validate_requests(requests).where("valid").drop("valid")
-               .join(requests.select("request_id", "requested_at"), "request_id")).checkpoint()
-    answered = cheapest_at(checked.select(F.col("request_id").alias("request"), F.col("requested_at").alias("at"),
-                                          "max_price", *FILTER), products, price_history, k=1)
-    unmet = checked.join(answered.select(F.col("request").alias("request_id")), "request_id", "left_anti").checkpoint()
-    found = first_fitting_sightings(unmet, products, price_history)
+    checked = validate_requests(requests, "requested_at").where("valid").drop("valid").checkpoint()
+    matches = matching_filters(products.select("product_id", "product_name"), checked.select(*FILTER).distinct())
+    members, groups = title_groups(matches.select("product_id", *FILTER).checkpoint())
+    sightings = (priced(price_history).select("product_id", "price", "observed_at", "seq")
+                 .join(members.select("product_id"), "product_id", "left_semi"))
+    asked = checked.withColumnsRenamed({"request_id": "request", "requested_at": "at"})
+    unmet = (found_nothing(asked, sightings, members, groups)
+             .withColumnsRenamed({"request": "request_id", "at": "requested_at"})).checkpoint()
+    found = first_fitting_sightings(unmet, sightings, members, groups)
     return unmet.join(found, "request_id").select(
         "request_id", "user_id", "product_id", "price", "observed_at",
         brand_label(F.col("brand")).alias("brand_label"), vram_label(F.col("vram")).alias("vram_label"))
