@@ -9,14 +9,12 @@ the sum of the smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.common import plain_text, read_table
+from pricewatch.llm.common import plain_text
 
 SLOTS = 32
-CHUNKS_PER_TASK = 4
 
 
 def _unit(bits: Column) -> Column:
@@ -65,71 +63,14 @@ def as_text(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 
-def _in_order(docs: DataFrame, chunks: int) -> DataFrame:
-    """Rows with a chunk number that rises with ``doc_id``, plus each chunk's preceding row.
+def version_signatures(versions: DataFrame, keys: list[str], slots: int = SLOTS) -> DataFrame:
+    """Fingerprints of two versions of every text: ``keys``, ``signature`` and ``edited_signature``.
 
-    Chunk bounds are quantiles of the ids. The last row of a chunk is repeated
-    as the guest of the next one, and the last row of all as the guest of the
-    first, so every row finds its neighbour within its chunk. The table of
-    last rows has one row per chunk.
-    """
-    quantiles = docs.agg(F.percentile_approx("doc_id", [k / chunks for k in range(1, chunks)], 10 * chunks)
-                         ).first()[0] or []
-    bounds = sorted(set(quantiles))
-    chunk = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<bigint>"),
-                            lambda b: b < F.col("doc_id"))) if bounds else F.lit(0)
-    rows = docs.withColumn("chunk", chunk)
-    by_chunk = Window.orderBy("chunk")
-    following = F.coalesce(F.lead("chunk").over(by_chunk), F.min("chunk").over(Window.partitionBy()))
-    last = (rows.groupBy("chunk").agg(F.max("doc_id").alias("last_id"))
-            .select("last_id", following.alias("next_chunk")))
-    return (rows.join(F.broadcast(last), F.col("doc_id") == F.col("last_id"), "left")
-            .withColumn("place", F.explode(F.when(F.col("last_id").isNull(), F.array(
-                F.struct(F.col("chunk").alias("chunk"), F.lit(False).alias("guest"))))
-                .otherwise(F.array(F.struct(F.col("chunk").alias("chunk"), F.lit(False).alias("guest")),
-                                   F.struct(F.col("next_chunk").alias("chunk"), F.lit(True).alias("guest"))))))
-            .select("place.*", "doc_id", "text"))
-
-
-def compare_with_next(docs: DataFrame, slots: int = SLOTS, chunks: int | None = None) -> DataFrame:
-    """Fingerprint every document and an edited form of it.
-
-    The edited text keeps the first half and takes its second half from the
-    beginning of the next document, going down in ``doc_id`` (the lowest id is
-    followed by the highest). Returns doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next: how alike the
-    document is to its edited form and to the next document. Takes ``doc_id``
-    and ``text``; other columns are ignored. Null texts count as empty; rows
-    without an id come below all others. A repeated id keeps its rows, with the
-    fingerprint of the same text for rows that are equal.
+    ``versions`` has ``text`` and ``edited``, and keys that are unique; other
+    columns are dropped. Null texts count as empty.
     """
-    spark = docs.sparkSession
-    if chunks is None:
-        chunks = CHUNKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _in_order(docs.select("doc_id", plain_text().alias("text")), chunks)
-    order = Window.partitionBy("chunk").orderBy(F.desc("guest"), "doc_id", "text")
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half),
-                      F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    pairs = (rows.withColumn("next_text", F.lag("text").over(order))
-             .withColumn("row", F.row_number().over(order))
-             .select("chunk", "row", "guest", "doc_id", "text", edited.alias("edited")))
-    keys = ["chunk", "row", "guest", "doc_id", "n_chars", "edited_sha256"]
-    both = (pairs.withColumn("n_chars", F.char_length("text").cast("bigint"))
-            .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-            .select(*keys, F.posexplode(F.array("text", "edited")).alias("form", "text")))
-    signed = signatures(both, [*keys, "form"], slots)
-    forms = signed.groupBy(*keys).agg(*[
-        F.first(F.when(F.col("form") == k, F.col("signature")), ignorenulls=True).alias(name)
-        for k, name in enumerate(("own", "changed"))])
-    following = F.lag("own").over(Window.partitionBy("chunk").orderBy("row"))
-    return (forms.withColumn("next", following).where(~F.col("guest"))
-            .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
-                    as_text(F.col("changed")).alias("edited_fingerprint"),
-                    likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                    likeness(F.col("own"), F.coalesce("next", "own")).alias("near_next")))
-
-
-def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited forms."""
-    return compare_with_next(read_table(spark, tables_dir, "documents"))
+    both = versions.select(*keys, F.posexplode(F.array(plain_text(), plain_text("edited"))).alias("_form", "text"))
+    signed = signatures(both, [*keys, "_form"], slots)
+    return signed.groupBy(*keys).agg(*[
+        F.first(F.when(F.col("_form") == k, F.col("signature")), ignorenulls=True).alias(name)
+        for k, name in enumerate(("signature", "edited_signature"))])

@@ -391,23 +391,19 @@ def test_repeated_passages_as_in_a_plain_search(spark):
 
 
 def test_fingerprint_likeness_follows_weighted_jaccard(spark, docs, empty):
-    texts = {i: prose(i // 2, 150) + (" " + prose(99 - i, 60) if i % 2 else "") for i in range(60)}
-    rows = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
-    got = by_id(weighted_sampling.compare_with_next(rows, chunks=7))
+    texts = {i: (prose(i // 2, 150), prose(i // 2, 100 + i) + " " + prose(99 - i, i)) for i in range(60)}
+    rows = spark.createDataFrame([(i, *t) for i, t in texts.items()], "doc_id bigint, text string, edited string")
+    near = weighted_sampling.likeness(F.col("signature"), F.col("edited_signature"))
     error = []
-    for i, text in texts.items():
-        after = texts[i - 1 if i else 59]
-        half = len(text) // 2
-        edited = text[:len(text) - half] + after[:half]
-        assert got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        for other, near in ((edited, got[i]["near_edited"]), (after, got[i]["near_next"])):
-            x, y = Counter(text.split()), Counter(other.split())
-            error.append(near - sum((x & y).values()) / sum((x | y).values()))
-    assert abs(np.mean(error)) < 0.03 and np.sqrt(np.mean(np.square(error))) < 0.13
-    odd = weighted_sampling.compare_with_next(docs, chunks=3).collect()
-    assert len(odd) == len(TEXTS) + 2
-    assert len({r["fingerprint"] for r in odd if r["doc_id"] in (0, 1)}) == 1
-    assert weighted_sampling.compare_with_next(empty, chunks=3).count() == 0
+    for i, r in by_id(weighted_sampling.version_signatures(rows, ["doc_id"]).select("doc_id", near.alias("near"))).items():
+        x, y = (Counter(t.split()) for t in texts[i])
+        error.append(r["near"] - sum((x & y).values()) / sum((x | y).values()))
+    assert len(error) == 60 and abs(np.mean(error)) < 0.03 and np.sqrt(np.mean(np.square(error))) < 0.13
+    odd = by_id(weighted_sampling.version_signatures(
+        docs.where("doc_id > 0").withColumn("edited", F.col("text")), ["doc_id"]))
+    assert len(odd) == len(TEXTS) - 1 and all(r["signature"] == r["edited_signature"] for r in odd.values())
+    assert odd[3]["signature"] == odd[4]["signature"] != odd[1]["signature"]
+    assert weighted_sampling.version_signatures(empty.withColumn("edited", F.col("text")), ["doc_id"]).count() == 0
 
 
 def test_personal_data_equals_plain_patterns(spark, docs, empty):
