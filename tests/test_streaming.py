@@ -8,6 +8,7 @@ import os
 import shutil
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.plans import catalogue, common, listings, market, pages, search, sessions
@@ -86,6 +87,20 @@ def test_latest_prices_stream(spark, odd):
     assert rows(got) == rows(common.latest_prices(ph))
 
 
+@pytest.fixture(scope="module")
+def part_files(spark, sf0001):
+    """The stored tables, each as a folder of several part files."""
+    out = folder(spark, "tables")
+    for name in ("products", "price_history", "search_requests"):
+        getattr(Tables(spark, sf0001), name).repartition(3).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+def test_latest_prices_are_streamed_from_all_part_files(spark, part_files):
+    got = s_prices.run_stream_latest_prices(spark, part_files)
+    assert rows(got) == rows(common.latest_prices(Tables(spark, part_files).price_history))
+
+
 def test_old_versions_of_a_run_go_and_those_of_others_stay(spark):
     root = folder(spark, "versions")
     one = spark.range(1).select(F.lit(7).alias("x"))
