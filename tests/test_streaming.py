@@ -106,6 +106,12 @@ def test_market_stats_are_streamed_from_all_part_files(spark, part_files):
     assert rows(s_prices.run_stream_market_stats(spark, part_files)) == rows(market.market_stats(t.products, t.price_history))
 
 
+def test_requests_are_answered_from_all_part_files(spark, part_files):
+    t = Tables(spark, part_files)
+    want = search.batch_search(t.search_requests, t.products, t.price_history)
+    assert rows(s_requests.run_stream_request_answers(spark, part_files)) == rows(want)
+
+
 def test_old_versions_of_a_run_go_and_those_of_others_stay(spark):
     root = folder(spark, "versions")
     one = spark.range(1).select(F.lit(7).alias("x"))
