@@ -130,3 +130,10 @@ def test_a_worker_gets_pages_in_small_batches_and_parses_each_once(spark, capsys
     pages.extract_listings(stored).explain()
     plan = capsys.readouterr().out
     assert plan.count("BatchEvalPython") == 1 and "InPandas" not in plan
+
+
+def test_counting_cards_parses_each_page_once(spark, capsys):
+    stored = spark.createDataFrame([("RTX 4060", BASE, PAGE, dt.datetime(2025, 7, 1))], LISTING_PAGES)
+    pages.cards_per_term(stored).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "InPandas" not in plan
