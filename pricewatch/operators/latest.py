@@ -32,7 +32,8 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows stored twice: rows equal in ``keys`` are copies of one row.
 
-    Aggregates on the key with map-side combining, so copies collapse before
-    the shuffle.
+    Nearly every row has a key of its own, so combining before the shuffle
+    would hold a whole input split in memory and save nothing. The rows are
+    dealt out by key first; each task then holds only its share of the keys.
     """
-    return df.dropDuplicates(list(keys))
+    return df.repartition(*keys).dropDuplicates(list(keys))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pricewatch.operators.latest import distinct_by
 from pricewatch.operators.sequence import scan_previous
 from pricewatch.plans import listings, prices
 from pricewatch.plans.common import price_changes
@@ -44,3 +45,13 @@ def test_marker_carry_inclusive(spark):
         if k == 1:
             assert p == (None if s < 4 else s - s % 4)
     assert got[(2, 5)] is None and got[(2, 6)] == 6
+
+
+def test_copies_are_dropped_after_the_rows_are_dealt_out(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "seq bigint, name string")
+    once = distinct_by(rows, ["seq"])
+    assert sorted(map(tuple, once.collect())) == [(1, "a"), (2, "b")]
+    capsys.readouterr()
+    once.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and plan.rfind("Exchange") > plan.rfind("Aggregate")
