@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pricewatch.operators.latest import distinct_by
 from pricewatch.operators.sequence import scan_previous
 from pricewatch.plans import listings, prices
 from pricewatch.plans.common import price_changes
-from pricewatch.sources.tables import Tables
+from pricewatch.sources.tables import PRICE_HISTORY, Tables
 
 SPLIT = 6 * 3600 * 1_000_000
 
@@ -55,3 +57,14 @@ def test_copies_are_dropped_after_the_rows_are_dealt_out(spark, capsys):
     once.explain()
     plan = capsys.readouterr().out
     assert "Aggregate" in plan and plan.rfind("Exchange") > plan.rfind("Aggregate")
+
+
+def test_daily_stats_count_each_sighting_once_without_combining_early(spark, capsys):
+    day = dt.datetime(2025, 7, 1, 12)
+    history = spark.createDataFrame([(1, 100, day, 1), (1, 100, day, 1), (2, 201, day, 2)], PRICE_HISTORY)
+    stats = prices.daily_market_stats(history)
+    assert [tuple(r)[1:] for r in stats.collect()] == [(2, 2, 151)]
+    capsys.readouterr()
+    stats.explain()
+    plan = capsys.readouterr().out
+    assert plan.rfind("Exchange") > plan.rfind("Aggregate")
