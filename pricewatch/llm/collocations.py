@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,31 +57,42 @@ def _suffixes(data: bytes, words: int) -> tuple[list[bytes], np.ndarray, np.ndar
     Codes count from 1 in the order of the vocabulary; 0 stands after the end of
     a piece.
     """
-    tokens = data.translate(_PLAIN).replace(b"\n", b" \xff ").split()
-    coded = pa.array(tokens, pa.binary()).dictionary_encode()
-    vocabulary = coded.dictionary.to_pylist()
+    plain = data.translate(_PLAIN).replace(b"\n", b" \xff ").strip()
+    if not plain:
+        return [], np.empty((0, words), np.int32), np.empty(0, np.int64)
+    # Split and coded by Arrow: a Python object for every word would take several times the text.
+    whole = pa.Array.from_buffers(pa.large_string(), 1, [None, pa.py_buffer(np.array([0, len(plain)], np.int64)),
+                                                         pa.py_buffer(plain)])
+    coded = pc.ascii_split_whitespace(whole).flatten().dictionary_encode()
+    vocabulary = coded.dictionary.cast(pa.large_binary()).to_pylist()
     order = sorted(range(len(vocabulary)), key=vocabulary.__getitem__)
     vocabulary = [vocabulary[i] for i in order]
-    codes = np.empty(len(order) + 1, dtype=np.int64)
+    codes = np.empty(len(order), dtype=np.int32)
     codes[order] = np.arange(1, len(order) + 1)
-    if vocabulary and vocabulary[-1] == _END:
+    if vocabulary[-1] == _END:
         vocabulary.pop()
         codes[order[-1]] = 0
-    line = np.zeros(len(tokens) + words, dtype=np.int64)
-    line[:len(tokens)] = codes[coded.indices.to_numpy()]
-    columns = [line[:len(tokens)]]
-    for k in range(1, words):
-        columns.append(np.where(columns[-1] > 0, line[k:k + len(tokens)], 0))
-    rows = np.stack(columns, axis=1)[columns[0] > 0]
-    return vocabulary, *_distinct(rows, np.ones(len(rows), dtype=np.int64))
-
-
-def _distinct(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct rows with the sums of their counts."""
+    line = np.zeros(len(coded) + words, dtype=np.int32)
+    line[:len(coded)] = codes[coded.indices.to_numpy()]
+    column = line[:len(coded)]
+    begins = column > 0
+    rows = np.empty((np.count_nonzero(begins), words), np.int32, order="F")
+    for k in range(words):
+        column = np.where(column > 0, line[k:k + len(coded)], 0)
+        rows[:, k] = column[begins]
+    return vocabulary, *_distinct(rows)
+
+
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct rows and how often each occurs; ``rows`` is sorted in place."""
     order = np.lexsort(rows.T[::-1])
-    rows = rows[order]
-    first = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])) if len(rows) else order
-    return rows[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    new = np.zeros(len(rows), dtype=bool)
+    new[:1] = True
+    for k in range(rows.shape[1]):
+        rows[:, k] = rows[order, k]
+        new[1:] |= rows[1:, k] != rows[:-1, k]
+    first = np.flatnonzero(new)
+    return rows[first], np.diff(first, append=len(rows))
 
 
 def _pack(vocabulary: list[bytes], rows: np.ndarray, counts: np.ndarray) -> bytes:
@@ -104,6 +116,31 @@ def _unpack(blob: bytes, width: int) -> tuple[list[bytes], np.ndarray, np.ndarra
     return data[24:at].split(), rows, np.frombuffer(data, np.int64, n, at + int(n * width * item))
 
 
+def _merge(blobs: pa.ChunkedArray, width: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All packed suffixes under one vocabulary.
+
+    They are unpacked one after the other, once for their words and once for
+    their rows, so that only one of them is held beside the result.
+    """
+    words: set[bytes] = set()
+    total = 0
+    for blob in blobs:
+        used, rows, _ = _unpack(blob.as_py(), width)
+        words.update(used)
+        total += len(rows)
+    vocabulary = sorted(words)
+    code = {word: i for i, word in enumerate(vocabulary, 1)}
+    merged, counts, at = np.empty((total, width), np.int32, order="F"), np.empty(total, np.int64), 0
+    for blob in blobs:
+        used, rows, n = _unpack(blob.as_py(), width)
+        codes = np.array([0, *(code[word] for word in used)], np.int32)
+        for k in range(width):
+            merged[at:at + len(rows), k] = codes[rows[:, k]]
+        counts[at:at + len(rows)] = n
+        at += len(rows)
+    return vocabulary, merged, counts
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Texts of one language joined to portions; a longer text is a portion of its own."""
     held: dict[str, list[bytes]] = {}
@@ -153,13 +190,13 @@ def _route(batches: Iterator[pa.RecordBatch], bounds: dict[str, tuple[int, list[
 
 def frequent_prefixes(rows: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[tuple[int, ...], int]]:
     """Every leading part of the coded rows that occurs ``least`` times, by multikey three-way quicksort."""
-    work = [(np.arange(len(rows)), ())]
+    work = [(np.arange(len(rows), dtype=np.int32 if len(rows) < 1 << 31 else np.int64), ())]
     while work:
         pointers, prefix = work.pop()
-        column = rows[pointers, len(prefix)]
         # The rows as a whole may be too few, or end here.
         if counts[pointers].sum() < least:
             continue
+        column = rows[:, len(prefix)][pointers]
         pivot = column[len(column) // 2]
         smaller, equal, greater = pointers[column < pivot], pointers[column == pivot], pointers[column > pivot]
         work += [(part, prefix) for part in (smaller, greater) if len(part)]
@@ -186,11 +223,7 @@ def _count(table: pa.Table, bounds: dict[str, tuple[int, list[tuple[bytes, ...]]
            least: int) -> pa.Table:
     """Counts of the phrases of one range, and of all its words under the empty phrase."""
     lang, place = table["lang"][0].as_py(), table["range"][0].as_py()
-    parts = [_unpack(blob.as_py(), words) for blob in table["suffixes"]]
-    vocabulary = sorted(set().union(*(p[0] for p in parts)))
-    code = {word: i for i, word in enumerate(vocabulary, 1)}
-    rows = np.concatenate([np.array([0, *(code[w] for w in p[0])], dtype=np.int32)[p[1]] for p in parts])
-    counts = np.concatenate([p[2] for p in parts])
+    vocabulary, rows, counts = _merge(table["suffixes"], words)
     first, cuts = bounds.get(lang, (0, []))
     ends = cuts[max(0, place - first - 1):place - first + 1]
     found = dict(frequent_prefixes(rows, counts, least)) | dict(_bound_prefixes(vocabulary, rows, counts, ends))

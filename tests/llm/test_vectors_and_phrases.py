@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -167,3 +168,15 @@ def test_phrases_as_in_a_plain_count(spark, monkeypatch, range_bytes):
     found = collocations.collocations(docs.repartition(5), min_count=10, top=50)
     assert sorted(tuple(r) for r in found.collect()) == sorted(plain_collocations(rows, 10))
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_words_are_coded_in_little_memory():
+    # Made-up text: 300,000 words out of 5,000.
+    text = b" ".join(b"word%d" % i for i in np.random.default_rng(5).integers(5000, size=300_000))
+    tracemalloc.start()
+    try:
+        vocabulary, rows, counts = collocations._suffixes(text, 4)
+        assert tracemalloc.get_traced_memory()[1] < 20 * len(text)
+    finally:
+        tracemalloc.stop()
+    assert len(vocabulary) == 5000 and counts.sum() == 300_000
