@@ -11,16 +11,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import utc_day
 from ..operators.latest import last_per_key
 from ..sources.storage import BatchLog, CatalogueStore, HistoryStore, PageLog, write_quarantine
 from ..sources.tables import PRODUCTS, Tables
-from ..session import checkpoint_root, store_folder
-from .catalogue import UPSERT_COLUMNS, _newer, assign_new_ids, latest_cards, publish_merged
+from ..session import checkpoint_root, run_folder, store_folder
+from .catalogue import UPSERT_COLUMNS, _newer, latest_cards, new_product_id, publish_merged, repair_id_collisions
 from .listings import REJECTS, VALID, card_status, distinct_listings, history_append
 from .pages import extract_listings
 
@@ -181,6 +182,10 @@ def run_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DAY_US = 86_400_000_000
 REPLAY_DAYS = 30
+# Days whose catalogues one task sorts together when it writes them.
+DAYS_AT_ONCE = 3
+# Catalogues of neighbouring days are large and alike; they are written once and seldom read.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
 
 
 def incremental_catalogue_replay(store: Store, products: DataFrame, listings: DataFrame,
@@ -217,14 +222,15 @@ def incremental_catalogue_replay(store: Store, products: DataFrame, listings: Da
         block = relevant.where(F.col("observed_at") < F.timestamp_micros(F.lit(stop * DAY_US)))
         if applied is not None:
             block = block.where(F.col("observed_at") >= F.timestamp_micros(F.lit(applied * DAY_US)))
-        cards = (distinct_listings(block)
-                 .select(F.greatest(day, F.lit(start - 1)).alias("day"), "link", "product_name", "observed_at", "seq"))
+        # Copies of a card stay in: only the last card of a link and day counts.
+        cards = block.select(F.greatest(day, F.lit(start - 1)).alias("day"), "link", "product_name", "observed_at", "seq")
         applied = stop
         days = [r["day"] for r in cards.where(F.col("day") >= start).select("day").distinct().collect()]
         if not days:
             continue
         (_daily_snapshots(snapshot(done), cards).where(F.col("day") >= start)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**COMPACT)
+         .partitionBy("day").parquet(out))
         done = max(days)
         check_catalogue(snapshot(done), products)
         entries = [(d, f"{out}/day={d}", _now()) for d in sorted(days)]
@@ -235,31 +241,40 @@ def incremental_catalogue_replay(store: Store, products: DataFrame, listings: Da
 def _daily_snapshots(base: DataFrame, cards: DataFrame) -> DataFrame:
     """The catalogue after each day of ``cards``, with the day, starting from ``base``.
 
-    One plan instead of a merge per day: every link is laid out over the days
-    from its first appearance, and its last card so far (at most one row per
-    day, so no hot link) gives its state on each day.
+    Every link is stored once with its last card of each day, and a day's
+    catalogue is read off from that. So the cards and ``base`` are shuffled, but
+    never the catalogues of all days, which are many times larger.
     """
     daily = last_per_key(cards, ["day", "link"], ["observed_at", "seq"])
-    days = daily.select("day").distinct()
-    first_day = daily.groupBy("link").agg(F.min("day").alias("_from"))
-    new_links = (first_day.join(base.select("link"), "link", "left_anti")
-                 .select("link", F.lit(None).cast("bigint").alias("product_id")))
-    ids = assign_new_ids(base.select("link", "product_id").unionByName(new_links))
-    # Links of the starting catalogue are there from the first day on.
-    starts = first_day.join(base.select("link"), "link", "left_anti")
-    grid = (ids.join(starts, "link", "left").join(F.broadcast(days), F.col("_from").isNull() | (F.col("day") >= F.col("_from")))
-            .drop("_from"))
-    card = F.struct(F.col("product_name").alias("name"), "observed_at", "seq")
-    so_far = Window.partitionBy("link", "product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    states = (grid.join(daily.select("day", "link", card.alias("_card")), ["day", "link"], "left")
-              .withColumn("_seen", F.last("_card", ignorenulls=True).over(so_far))
-              .join(base, ["link", "product_id"], "left"))
-    take = F.col("_seen").isNotNull() & _newer(F.col("_seen.observed_at"), F.col("_seen.seq"),
-                                               F.col("last_seen_at"), F.col("last_seq"))
-    return states.select(
-        "product_id", F.when(take, F.col("_seen.name")).otherwise(F.col("product_name")).alias("product_name"), "link",
-        F.when(take, F.col("_seen.observed_at")).otherwise(F.col("last_seen_at")).alias("last_seen_at"),
-        F.when(take, F.col("_seen.seq")).otherwise(F.col("last_seq")).alias("last_seq"), "day")
+    card = F.struct("day", F.col("product_name").alias("name"), "observed_at", "seq")
+    by_link = daily.groupBy("link").agg(F.array_sort(F.collect_list(card)).alias("_cards"))
+    merged = (base.select(*PRODUCTS.fieldNames(), F.lit(True).alias("_old")).join(by_link, "link", "full_outer")
+              .withColumn("product_id", F.coalesce("product_id", new_product_id(F.col("link")))))
+    links = _stored(merged)
+    repaired = repair_id_collisions(links, base)
+    if repaired is not None:
+        links = _stored(repaired)
+
+    def after(some_days: list[int]) -> DataFrame:
+        seen = F.try_element_at(F.filter("_cards", lambda c: c["day"] <= F.col("day")), F.lit(-1))
+        states = (links.withColumn("day", F.explode(F.lit(some_days))).withColumn("_seen", seen)
+                  .where(F.col("_old") | F.col("_seen").isNotNull()))
+        take = F.col("_seen").isNotNull() & _newer(F.col("_seen.observed_at"), F.col("_seen.seq"),
+                                                   F.col("last_seen_at"), F.col("last_seq"))
+        return states.select(
+            "product_id", F.when(take, F.col("_seen.name")).otherwise(F.col("product_name")).alias("product_name"), "link",
+            F.when(take, F.col("_seen.observed_at")).otherwise(F.col("last_seen_at")).alias("last_seen_at"),
+            F.when(take, F.col("_seen.seq")).otherwise(F.col("last_seq")).alias("last_seq"), "day")
+
+    days = sorted(r["day"] for r in links.select(F.explode("_cards.day").alias("day")).distinct().collect())
+    return reduce(DataFrame.union, [after(days[i:i + DAYS_AT_ONCE]) for i in range(0, len(days), DAYS_AT_ONCE)])
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read from there."""
+    path = run_folder(rows.sparkSession, "replayed_links")
+    rows.write.options(**COMPACT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_incremental_catalogue_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,20 @@ def test_replay_keeps_the_blocks_before_a_stop(spark, odd, monkeypatch):
     cols = list(catalogue.UPSERT_COLUMNS)
     assert sorted(map(tuple, resumed.select(*cols).collect())) == \
         sorted(map(tuple, once.select(*cols).collect()))
+
+
+def test_daily_catalogues_are_right_and_never_shuffled(spark):
+    at = "timestamp'2025-06-0{} 10:00:00Z'".format
+    base = spark.sql(f"""SELECT * FROM VALUES (1L, 'old a', 'a', {at(1)}, 1L), (2L, 'old b', 'b', {at(3)}, 9L)
+                         AS t(product_id, product_name, link, last_seen_at, last_seq)""")
+    cards = spark.sql(f"""SELECT * FROM VALUES (2, 'a', 'a2', {at(2)}, 2L), (2, 'a', 'a2', {at(2)}, 2L),
+                          (2, 'b', 'late', {at(2)}, 3L), (3, 'c', 'c3', {at(3)}, 4L), (5, 'a', 'a5', {at(5)}, 5L)
+                          AS t(day, link, product_name, observed_at, seq)""")
+    daily = ingest._daily_snapshots(base, cards)
+    assert "Exchange" not in daily._jdf.queryExecution().executedPlan().toString()
+    names = {}
+    for r in daily.collect():
+        names.setdefault(r["day"], {})[r["link"]] = (r["product_name"], r["last_seq"])
+    assert names == {2: {"a": ("a2", 2), "b": ("old b", 9)},
+                     3: {"a": ("a2", 2), "b": ("old b", 9), "c": ("c3", 4)},
+                     5: {"a": ("a5", 5), "b": ("old b", 9), "c": ("c3", 4)}}
