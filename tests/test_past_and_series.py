@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricewatch.plans import alerts, backtest, common, ingest, model, price_states, prices, refresh, search, sessions
+from pricewatch.plans import alerts, backtest, common, ingest, model, past_offers, price_states, prices, refresh, search, sessions
 from pricewatch.session import run_folder
 from pricewatch.sources.tables import PRICE_HISTORY, PRODUCTS, Tables
 
@@ -122,3 +122,22 @@ def test_batch_ids_that_look_like_numbers_stay_apart(spark):
                      batch)
     assert [r["price"] for r in store.read_batch("1").collect()] == [10]
     assert [r["price"] for r in store.read_batch("01").collect()] == [20]
+
+
+def test_prices_of_past_searches_are_dealt_out_as_spans(spark):
+    # Two searches and three sightings, one of them stored twice, made up for this test.
+    at = "timestamp'2025-06-0{} 10:00:00Z'".format
+    asked = spark.sql(f"""SELECT * FROM VALUES (1L, {at(2)}, 500L, 'msi', ''), (2L, {at(4)}, 500L, 'msi', '')
+                          AS t(request, at, max_price, brand, vram)""")
+    products = spark.sql("SELECT * FROM VALUES (1L, 'MSI one'), (2L, 'MSI two') AS t(product_id, product_name)")
+    history = spark.sql(f"""SELECT * FROM VALUES (1L, 400L, {at(1)}, 1L), (1L, 400L, {at(1)}, 1L), (1L, 900L, {at(3)}, 2L),
+                            (2L, 450L, {at(1)}, 3L) AS t(product_id, price, observed_at, seq)""")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = past_offers.cheapest_at(asked.checkpoint(), products, history)
+        # A price has many nodes: none is moved before it has met the filters.
+        assert "hashpartitioning(level" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [(1, 1, 1, 400), (1, 2, 2, 450), (2, 1, 2, 450)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
