@@ -37,3 +37,17 @@ def test_offers_with_outcome_are_dealt_out_by_the_number_of_sightings(spark, cap
     assert sorted(map(tuple, offers.collect())) == [
         (1, dt.date(2025, 7, 1), 100, False), (1, dt.date(2025, 8, 1), 90, True)]
     assert ", 37), REPARTITION_BY_NUM" in plan_of(offers, capsys)
+
+
+def test_spans_are_covered_exactly_once_by_whole_number_steps(spark, capsys):
+    spans = [(a, b) for a in range(20) for b in range(a - 2, 20)] + [(2**33 + 5, 2**33 + 5), (0, 2**40 - 1)]
+    nodes = past_offers.covering_nodes(spark.createDataFrame([(a, b, a, b) for a, b in spans], "a long, b long, first long, last long"))
+    found = {}
+    for r in nodes.collect():
+        found.setdefault((r.a, r.b), []).append((r.node << r.level, (r.node + 1) << r.level))
+    assert set(found) == {(a, b) for a, b in spans if a <= b}
+    for (a, b), parts in found.items():
+        parts.sort()
+        assert parts[0][0] == a and parts[-1][1] == b + 1
+        assert all(x[1] == y[0] for x, y in zip(parts, parts[1:]))
+    assert "POWER" not in plan_of(nodes, capsys).upper()
