@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import utc_day
 from ..functions.titles import SERIES, UNKNOWN_SERIES, series
-from ..operators.latest import distinct_by, first_per_key, last_per_key
+from ..operators.latest import distinct_by, first_per_key, last_per_key, tasks_for
 from ..operators.sequence import WEEK, scan_previous
 from ..operators.topk import top_k
 from ..session import run_folder
@@ -302,12 +302,18 @@ def run_history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- daily statistics ----------------------------------------------------------
 
 def daily_market_stats(price_history: DataFrame) -> DataFrame:
-    rows = distinct_by(priced(price_history).select("seq", "product_id", "price", "observed_at"),
-                       ["seq"])
-    return (rows.groupBy(utc_day(F.col("observed_at")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("sightings"),
-                 F.count_distinct("product_id").alias("products"),
-                 rounded_mean(F.col("price")).alias("avg_price")))
+    """Sightings, products and mean price of each day.
+
+    Sightings are summed up by day and product first, so a day's products are
+    counted without holding a day in one task.
+    """
+    tasks = tasks_for(price_history)
+    rows = distinct_by(priced(price_history).select("seq", "product_id", "price", "observed_at"), ["seq"], tasks)
+    daily = (rows.select(utc_day(F.col("observed_at")).alias("day"), "product_id", "price")
+             .repartition(tasks, "day", "product_id").groupBy("day", "product_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("decimal(38,0)")).alias("total")))
+    return daily.groupBy("day").agg(F.sum("n").alias("sightings"), F.count("product_id").alias("products"),
+                                    rounded_share(F.sum("total"), F.sum("n")).alias("avg_price"))
 
 
 DAILY_MARKET_STATS_SQL = """

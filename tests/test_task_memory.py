@@ -27,6 +27,14 @@ def test_more_rows_get_more_tasks(spark):
     assert latest.tasks_for(rows, rows_per_task=7) == max(least, 143)
 
 
+def test_daily_stats_are_dealt_out_by_the_number_of_sightings(spark, capsys, monkeypatch):
+    monkeypatch.setattr(prices, "tasks_for", lambda stored: 37)
+    history = spark.createDataFrame([(1, 100, DAY, 1), (1, 100, DAY, 1), (1, 103, DAY, 3), (2, 201, DAY, 2)], PRICE_HISTORY)
+    stats = prices.daily_market_stats(history)
+    assert [tuple(r)[1:] for r in stats.collect()] == [(3, 2, 135)]
+    assert plan_of(stats, capsys).count(", 37), REPARTITION_BY_NUM") == 2
+
+
 def test_offers_with_outcome_are_dealt_out_by_the_number_of_sightings(spark, capsys, monkeypatch):
     monkeypatch.setattr(backtest, "tasks_for", lambda stored: 37)
     history = spark.createDataFrame(
