@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.latest import distinct_by
+from ..operators.latest import distinct_by, tasks_for
 from ..session import store_folder
 from ..sources.storage import _now, _read_if_exists
 from ..sources.tables import PRICE_HISTORY, PRODUCTS, Tables
@@ -100,11 +100,13 @@ def market_refresh(market: Market, listings: DataFrame, batch_id: str, max_depth
     load = Store(market.spark, f"{path}/load")
     appended = ingest_listings(load, listings, batch_id, market.catalogue()).select(*PRICE_HISTORY.fieldNames())
     load.current_catalogue(None).select(*PRODUCTS.fieldNames()).write.mode("overwrite").parquet(f"{path}/catalogue")
-    history = distinct_by(market.history().select(*PRICE_HISTORY.fieldNames()).union(appended), ["seq"])
+    stored = market.history().select(*PRICE_HISTORY.fieldNames()).union(appended)
+    history = distinct_by(stored, ["seq"], tasks_for(stored))
     history.write.mode("overwrite").parquet(f"{path}/history")
 
     catalogue = market.spark.read.schema(PRODUCTS).parquet(f"{path}/catalogue")
-    offers = current_offers(catalogue, market.spark.read.schema(PRICE_HISTORY).parquet(f"{path}/history"))
+    # Stored once: training and scoring would each look up the latest prices again.
+    offers = current_offers(catalogue, market.spark.read.schema(PRICE_HISTORY).parquet(f"{path}/history")).checkpoint()
     errors = train_price_model(offers.select(*TRAINING_COLUMNS), f"{path}/model", max_depth).first()
     score(offers, f"{path}/model").write.mode("overwrite").parquet(f"{path}/offers")
 

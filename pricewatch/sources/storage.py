@@ -229,10 +229,15 @@ class HistoryStore:
         self.batches = batches
 
     def append(self, rows: DataFrame, batch_id: str, attempt: str = ONLY_ATTEMPT) -> None:
-        """Write a batch's rows, replacing what was written for the same batch and attempt."""
+        """Write a batch's rows, replacing what was written for the same batch and attempt.
+
+        Rows of a day are brought together first; otherwise every task would
+        write a file for every day.
+        """
         out = (rows.withColumn("observed_date", utc_day(F.col("observed_at")))
                .withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt)))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (out.hint("rebalance", F.col("observed_date"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.PARTITIONS).parquet(self.root))
 
     def read(self) -> DataFrame | None:

@@ -59,3 +59,11 @@ def test_spans_are_covered_exactly_once_by_whole_number_steps(spark, capsys):
         assert parts[0][0] == a and parts[-1][1] == b + 1
         assert all(x[1] == y[0] for x, y in zip(parts, parts[1:]))
     assert "POWER" not in plan_of(nodes, capsys).upper()
+
+
+def test_a_day_of_appended_history_is_not_scattered_over_files(spark):
+    store = HistoryStore(spark, run_folder(spark, "history"))
+    rows = spark.createDataFrame([(i, 100, DAY + dt.timedelta(days=i % 3), i) for i in range(300)], PRICE_HISTORY)
+    store.append(rows.repartition(6), "cards")
+    assert len(store.read().inputFiles()) == 3
+    assert store.read().count() == 300
