@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import utc_day
 from ..functions.titles import series
-from ..operators.latest import distinct_by
+from ..operators.latest import distinct_by, tasks_for
 from ..operators.sequence import scan_previous
 from ..sources.tables import Tables
 from .common import ORDER, one_day, priced
@@ -21,7 +21,8 @@ def daily_product_prices(price_history: DataFrame) -> DataFrame:
     one, so no grid of products and days is built. ``sightings`` is 0 on days
     that only carry a price over.
     """
-    rows = distinct_by(priced(price_history).select("seq", "product_id", "observed_at", "price"), ["seq"])
+    rows = distinct_by(priced(price_history).select("seq", "product_id", "observed_at", "price"), ["seq"],
+                       tasks_for(price_history))
     seen = (rows.groupBy("product_id", utc_day(F.col("observed_at")).alias("day"))
             .agg(F.max_by("price", F.struct(*ORDER)).alias("price"), F.count(F.lit(1)).alias("sightings")))
     # A product has at most one row a day here, however often it was seen.
@@ -57,7 +58,8 @@ def sale_periods(price_history: DataFrame, max_gap: Column | None = None) -> Dat
     over tasks.
     """
     gap = one_day() if max_gap is None else max_gap
-    rows = distinct_by(priced(price_history).select("seq", "product_id", "observed_at", "price"), ["seq"])
+    rows = distinct_by(priced(price_history).select("seq", "product_id", "observed_at", "price"), ["seq"],
+                       tasks_for(price_history))
     time = F.unix_micros("observed_at")
     seen = scan_previous(rows, ["product_id"], ORDER, time, {"observed_at": F.col("observed_at")}, out="_before")
     starts = F.col("_before.observed_at").isNull() | (F.col("observed_at") > F.col("_before.observed_at") + gap)

@@ -55,7 +55,8 @@ FROM h
 
 
 def run_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_changes(Tables(spark, tables_dir).price_history)
+    history = Tables(spark, tables_dir).price_history
+    return price_changes(history, tasks=tasks_for(history))
 
 
 def price_drops(price_history: DataFrame, products: DataFrame, k: int = 5,
@@ -65,7 +66,7 @@ def price_drops(price_history: DataFrame, products: DataFrame, k: int = 5,
     Falls meet only the catalogue's ids; titles and links are looked up for the
     k largest.
     """
-    d = (drops(price_changes(price_history, chunk_width))
+    d = (drops(price_changes(price_history, chunk_width, tasks_for(price_history)))
          .join(products.select("product_id"), "product_id", "left_semi"))
     ranked = top_k(d, [F.col("discount").desc(), F.col("product_id"), F.col("observed_at"),
                        F.col("seq")], k)
@@ -94,7 +95,7 @@ def run_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def largest_drop_per_product(price_history: DataFrame, products: DataFrame,
                              chunk_width: int = WEEK) -> DataFrame:
     """Each catalogue product's largest fall; ties go to the earliest sighting."""
-    d = (drops(price_changes(price_history, chunk_width))
+    d = (drops(price_changes(price_history, chunk_width, tasks_for(price_history)))
          .join(products.select("product_id"), "product_id", "left_semi"))
     best = first_per_key(d.withColumn("_neg", -F.col("discount")), ["product_id"],
                          ["_neg", "observed_at", "seq"])
@@ -126,7 +127,7 @@ def price_drop_streaks(price_history: DataFrame, chunk_width: int = WEEK) -> Dat
     carried forward to the drops that follow it, and runs are then plain
     groups of (product, start).
     """
-    changes = price_changes(price_history, chunk_width).withColumn(
+    changes = price_changes(price_history, chunk_width, tasks_for(price_history)).withColumn(
         "_drop", F.coalesce(F.col("old_price").isNotNull() & (F.col("price") < F.col("old_price")),
                             F.lit(False)))
     with_prev = scan_previous(changes, ["product_id"], ORDER, F.unix_micros("observed_at"),
@@ -219,7 +220,7 @@ def run_recent_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_price_summary(price_history: DataFrame) -> DataFrame:
     """Sightings, lowest, highest, first and last price of every priced product."""
     rows = distinct_by(priced(price_history).select("seq", "product_id", "price", "observed_at"),
-                       ["seq"])
+                       ["seq"], tasks_for(price_history))
     key = F.struct(*ORDER)
     agg = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("sightings"),
@@ -334,7 +335,7 @@ def daily_series_price_index(price_history: DataFrame, products: DataFrame) -> D
     Sightings are summed up by day and product before they meet the catalogue.
     """
     rows = distinct_by(priced(price_history).select("seq", "product_id", "price", "observed_at"),
-                       ["seq"])
+                       ["seq"], tasks_for(price_history))
     daily = (rows.groupBy(utc_day(F.col("observed_at")).alias("day"), "product_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("decimal(38,0)")).alias("total"),
                   F.min("price").alias("low"), F.max("price").alias("high")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.latest import distinct_by
+from ..operators.latest import distinct_by, tasks_for
 from ..sources.tables import Tables
 from .common import priced
 
@@ -25,7 +25,7 @@ def price_outliers(price_history: DataFrame, low_share: float = LOW_SHARE,
     labels, so they are worth checking before stats and training.
     """
     rows = distinct_by(priced(price_history).select("seq", "product_id", "price", "observed_at"),
-                       ["seq"])
+                       ["seq"], tasks_for(price_history))
     medians = rows.groupBy("product_id").agg(
         F.percentile_approx("price", 0.5, accuracy).alias("median_price"))
     reason = (F.when(F.col("price") == 0, "zero")
